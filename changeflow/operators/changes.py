@@ -87,7 +87,7 @@ def as_change_frame(changes: DataFrame, database: str = "shopdb", table: str = "
 
 
 def records(changes: DataFrame) -> DataFrame:
-    """Per-id records of a change frame: ``(id, seq, ts_ms, op, row, tie)``.
+    """Per-id records of a change frame: ``(id, seq, ts_ms, op, row, tie, before)``.
 
     A read, insert or update writes its after image under its after id (``row``
     set); a delete, or an update that moves the row to another id, removes the
@@ -99,11 +99,11 @@ def records(changes: DataFrame) -> DataFrame:
     op, before_id, after_id = F.col("op"), F.col("before.id"), F.col("after.id")
     write = F.when(op.isin("r", "c", "u") & after_id.isNotNull(), F.struct(
         after_id.alias("id"), F.col("seq"), F.col("ts_ms"), op.alias("op"),
-        F.col("after").alias("row"), tie.alias("tie")))
+        F.col("after").alias("row"), tie.alias("tie"), F.col("before").alias("before")))
     moved = (op == "u") & before_id.isNotNull() & ~before_id.eqNullSafe(after_id)
     remove = F.when(((op == "d") & before_id.isNotNull()) | moved, F.struct(
         before_id.alias("id"), F.col("seq"), F.col("ts_ms"), op.alias("op"),
-        F.lit(None).cast(row_type).alias("row"), tie.alias("tie")))
+        F.lit(None).cast(row_type).alias("row"), tie.alias("tie"), F.col("before").alias("before")))
     both = F.filter(F.array(write, remove), lambda r: r.isNotNull())
     return changes.select(F.inline(both))
 

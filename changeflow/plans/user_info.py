@@ -6,7 +6,7 @@ position, then the distinct binlog changes of ``shopdb.user_info`` after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.images import USER_INFO_COLUMNS, image_map
@@ -92,3 +92,186 @@ def declared_project(spark: SparkSession, data_dir: str) -> DataFrame:
                      image_map(image_struct("before")).alias("before"),
                      image_map(image_struct("after")).alias("after"),
                      (bad_before | bad_after).alias("bad_image"))
+
+
+def user_info_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct-seq events of table ``user_info`` (any database) with struct images."""
+    ev = ch.table_events(read_binlog(spark, data_dir), None, "user_info")
+    return ch.shape_images(ev)
+
+
+def noop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates whose before and after images agree on all declared columns."""
+    from changeflow.functions.images import rows_equal
+    u = user_info_events(spark, data_dir).where(F.col("op") == "u")
+    same = F.col("before").isNotNull() & F.col("after").isNotNull() & rows_equal(F.col("before"), F.col("after"))
+    return u.where(same).select("seq", F.col("after.id").alias("id"), "ts_ms")
+
+
+def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared columns each update changed, null-safe, in declaration order."""
+    u = user_info_events(spark, data_dir).where(F.col("op") == "u")
+    names = F.array_compact(F.array(*[
+        F.when(~F.col("before")[c].eqNullSafe(F.col("after")[c]), F.lit(c)) for c in USER_INFO_COLUMNS]))
+    return u.select("seq", F.col("after.id").alias("id"), names.alias("changed")) \
+            .withColumn("n_changed", F.size("changed").cast("int"))
+
+
+def retract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add and retract rows per change: an update retracts the old row and adds the new one."""
+    from changeflow.functions.images import row_json
+    ev = user_info_events(spark, data_dir)
+    op = F.col("op")
+
+    def line(ord_, add, kind, img):
+        return F.struct(F.lit(ord_).alias("ord"), F.lit(add).alias("is_add"), F.lit(kind).alias("row_kind"),
+                        row_json(F.col(img)).alias("row"))
+
+    rows = (F.when(op.isin("c", "r"), F.array(line(0, True, "+I", "after")))
+             .when(op == "u", F.array(line(0, False, "-U", "before"), line(1, True, "+U", "after")))
+             .when(op == "d", F.array(line(0, False, "-D", "before"))))
+    return ev.select("seq", F.inline(rows)).select("seq", "ord", "is_add", "row_kind", "row")
+
+
+def insert_select(spark: SparkSession, data_dir: str,
+                  columns: tuple[str, ...] = ("id", "name", "user_level", "status")) -> DataFrame:
+    """Copy the change frame through a row-wise SQL projection that keeps key, op and seq.
+
+    The same statement runs unchanged over a streaming change frame.
+    """
+    changes = load_changes(spark, data_dir)
+    view = f"user_info_changes_{abs(hash(data_dir)) % 10**8}"
+    changes.createOrReplaceTempView(view)
+
+    def image(name):
+        fields = ", ".join(f"'{c}', {name}.{c}" for c in columns)
+        return f"CASE WHEN {name} IS NULL THEN NULL ELSE named_struct({fields}) END AS {name}"
+
+    return spark.sql(f"SELECT seq, op, {image('before')}, {image('after')} FROM {view}")
+
+
+def ods_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mirror the user table into the upsert topic ``ods_user_info``: one message per change.
+
+    Writes carry the 14 columns as JSON keyed by id; deletes, and the old id
+    of an update that moves a row, carry a null value. The topic is written in
+    one committed overwrite, so a rerun neither loses nor repeats messages.
+    """
+    from changeflow.functions.images import row_json
+    recs = ch.records(load_changes(spark, data_dir))
+    msgs = recs.select(F.col("id").alias("key"),
+                       F.when(F.col("row").isNotNull(), row_json(F.col("row"))).alias("value"), "seq")
+    path = out_dir or run_folder(spark, "ods_user_info")
+    return write_and_read(spark, msgs.repartition("key").sortWithinPartitions("key", "seq"), path)
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row versions per id with the seq span during which each was current."""
+    from changeflow.functions.images import row_json
+    from changeflow.operators.ordered import next_in_key
+    recs = ch.records(load_changes(spark, data_dir)).select("id", "seq", "ts_ms", "row")
+    nxt = next_in_key(recs, ["id"], F.col("seq"), ["seq", "ts_ms"], ch.seq_bucket("seq"))
+    return nxt.where(F.col("row").isNotNull()).select(
+        "id", F.col("seq").alias("valid_from_seq"), F.col("next_seq").alias("valid_to_seq"),
+        F.col("next_seq").isNull().alias("is_current"), row_json(F.col("row")).alias("row"),
+        F.col("ts_ms").alias("valid_from_ms"), F.col("next_ts_ms").alias("valid_to_ms"))
+
+
+def before_image_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates and deletes whose before image differs from the row last written for the id."""
+    from changeflow.functions.images import rows_equal
+    from changeflow.operators.ordered import previous_in_key
+    recs = ch.records(load_changes(spark, data_dir)).select("id", "seq", "op", "row", "before")
+    prev = previous_in_key(recs, ["id"], F.col("seq"), ["row"], ch.seq_bucket("seq"))
+    checked = prev.where(F.col("op").isin("u", "d") & F.col("before").isNotNull()
+                         & (F.col("id") == F.col("before.id")))
+    kind = (F.when(F.col("prev_row").isNull(), F.lit("missing"))
+             .when(~rows_equal(F.col("before"), F.col("prev_row")), F.lit("mismatch")))
+    return checked.select("seq", "id", kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def deleted_recreated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes followed later by an insert of the same id, with the time in between."""
+    from changeflow.operators.ordered import running_max_in_key
+    recs = ch.records(load_changes(spark, data_dir)).select("id", "seq", "ts_ms", "op", "row")
+    ins = F.when((F.col("op") == "c") & F.col("row").isNotNull(),
+                 F.struct((-F.col("seq")).alias("neg_seq"), F.col("ts_ms").alias("ts")))
+    marked = recs.withColumn("_ins", ins)
+    # Scanning in descending seq, the largest -seq seen so far is the nearest later insert.
+    nxt = running_max_in_key(marked, ["id"], -F.col("seq"), "_ins", -ch.seq_bucket("seq"), "_next_ins")
+    d = nxt.where((F.col("op") == "d") & F.col("_next_ins").isNotNull())
+    return d.select("id", F.col("seq").alias("deleted_seq"), (-F.col("_next_ins.neg_seq")).alias("recreated_seq"),
+                    ((F.col("_next_ins.ts") - F.col("ts_ms")) / 1000.0).cast("double").alias("gap_s"))
+
+
+def key_rename_chains(spark: SparkSession, data_dir: str, max_rounds: int | None = None) -> DataFrame:
+    """Follow primary-key changes from each former id to the id it finally carries.
+
+    Each round extends every open chain by its next edge (the earliest edge out
+    of the current id with a larger seq) with one distributed join; rounds stop
+    when no chain grows. The number of rounds is the longest chain.
+    """
+    ev = user_info_events(spark, data_dir).where(F.col("op") == "u")
+    edges = ev.where(F.col("before.id").isNotNull() & F.col("after.id").isNotNull()
+                     & (F.col("before.id") != F.col("after.id"))).select(
+        F.col("before.id").alias("src"), F.col("after.id").alias("dst"), "seq")
+    path = run_folder(spark, "rename_edges")
+    edges = write_and_read(spark, edges, path)
+    first = edges.groupBy("src").agg(F.min_by(F.struct("dst", "seq"), F.col("seq")).alias("e"))
+    state = first.select(F.col("src").alias("old_id"), F.col("e.dst").alias("cur"),
+                         F.col("e.seq").alias("last_seq"), F.lit(1).alias("hops"), F.lit(True).alias("open"))
+    rounds = 0
+    while True:
+        rounds += 1
+        step = state.where("open").alias("s").join(
+            edges.alias("e"), (F.col("s.cur") == F.col("e.src")) & (F.col("e.seq") > F.col("s.last_seq")))
+        nxt = step.groupBy("s.old_id").agg(F.min_by(F.struct("e.dst", "e.seq"), F.col("e.seq")).alias("n"))
+        joined = state.join(nxt, "old_id", "left")
+        state = joined.select(
+            "old_id",
+            F.coalesce(F.col("n.dst"), F.col("cur")).alias("cur"),
+            F.coalesce(F.col("n.seq"), F.col("last_seq")).alias("last_seq"),
+            (F.col("hops") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("hops"),
+            F.col("n").isNotNull().alias("open"))
+        state = write_and_read(spark, state, f"{path}-round{rounds}")
+        if state.where("open").limit(1).count() == 0 or (max_rounds and rounds >= max_rounds):
+            break
+    return state.select("old_id", F.col("cur").alias("final_id"), F.col("hops").cast("int"), "last_seq")
+
+
+def level_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per level at the end of every day of the change feed.
+
+    Each row version adds one user to its level on the first day-end it is
+    current and removes it on the first day-end it is not; a running sum over
+    days per level gives the counts, without rebuilding the state per day.
+    """
+    position = snapshot_position(read_snapshot(spark, data_dir))
+    ev = ch.user_info_changes(read_binlog(spark, data_dir), position)
+    bounds = ev.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    if bounds[0] is None:
+        return spark.createDataFrame([], "dt date, user_level string, users bigint")
+    day = utc_day
+    first_day, last_day = [F.lit(v).cast("bigint") for v in bounds]
+    h = history(spark, data_dir)
+    start = F.greatest(F.coalesce(day(F.col("valid_from_ms")), day(first_day)), day(first_day))
+    stop = day(F.col("valid_to_ms"))
+    level = F.get_json_object(F.col("row"), "$.user_level")
+    v = h.select(level.alias("user_level"), start.alias("start"), stop.alias("stop")).where(
+        (F.col("stop").isNull() | (F.col("stop") > F.col("start"))) & (F.col("start") <= day(last_day)))
+    deltas = v.select("user_level", F.explode(F.array(
+        F.struct(F.col("start").alias("dt"), F.lit(1).alias("d")),
+        F.when(F.col("stop") <= day(last_day), F.struct(F.col("stop").alias("dt"), F.lit(-1).alias("d")))))
+    ).select("user_level", "col.dt", "col.d").where(F.col("dt").isNotNull())
+    per_day = deltas.groupBy("user_level", "dt").agg(F.sum("d").alias("d"))
+    days = per_day.groupBy("user_level").agg(F.min("dt").alias("lo")).select(
+        "user_level", F.explode(F.sequence(F.col("lo"), day(last_day))).alias("dt"))
+    grid = days.join(per_day, ["user_level", "dt"], "left").fillna(0, ["d"])
+    w = Window.partitionBy("user_level").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    out = grid.select("dt", "user_level", F.sum("d").over(w).cast("bigint").alias("users"))
+    return out.where(F.col("users") > 0)
+
+
+def utc_day(ms) -> F.Column:
+    """UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86400000)).cast("int"))
