@@ -9,6 +9,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 
@@ -83,7 +84,8 @@ def _read_paths(paths: pd.Series) -> pd.Series:
     return paths.map(_read_one)
 
 
-_read_bytes = F.pandas_udf(_read_paths, "binary")
+def _read_bytes(path_col):
+    return F.pandas_udf(_read_paths, BinaryType())(path_col)
 
 
 def decode_utf8(content) -> F.Column:
