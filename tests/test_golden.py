@@ -52,7 +52,7 @@ def test_kv_payload_golden(spark):
         "000000",
     ]
     df = spark.createDataFrame([(i, bytearray(bytes.fromhex(h))) for i, h in enumerate(cases)], "i int, p binary")
-    got = {r.i: r for r in df.select("i", decode_kv(F.col("p")).alias("d")).select("i", "d.*").collect()}
+    got = {r.i: r for r in decode_kv(df, "p").collect()}
     assert bytes(got[0].key) == b'{"id":1}' and bytes(got[0].value) == b"{}" and not got[0].truncated
     assert got[1].tombstone and got[1].value is None and not got[1].truncated
     assert got[2].truncated and got[2].key is None
