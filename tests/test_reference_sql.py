@@ -14,7 +14,7 @@ JOBS = {
 
 
 def _norm(rows):
-    return sorted(tuple(None if v is None else str(v) for v in r) for r in rows)
+    return sorted((tuple("\0null" if v is None else str(v) for v in r) for r in rows))
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.all_sql()))
