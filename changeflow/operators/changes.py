@@ -34,14 +34,21 @@ def filter_tables(binlog: DataFrame, databases: list[str], tables: list[str]) ->
 
 
 def table_events(binlog: DataFrame, database: str | None, table: str,
-                 after_seq: int | None = None) -> DataFrame:
-    """Distinct-seq events of one table (``database`` None matches any), after ``after_seq``."""
+                 after_seq: int | None = None, distinct: bool = True) -> DataFrame:
+    """Distinct-seq events of one table (``database`` None matches any), after ``after_seq``.
+
+    With ``distinct`` False copies are kept (no shuffle); callers that keep the
+    last record per key pick one copy themselves through the arrival tie-break.
+    """
     cond = topic_table("topic") == F.lit(table)
     if database is not None:
         cond = cond & (topic_database("topic") == F.lit(database))
     ev = binlog.where(cond)
     if after_seq is not None:
         ev = ev.where(F.col("seq") > F.lit(after_seq))
+    if not distinct:
+        return ev.select("seq", "topic", "op", "ts_ms", "before", "after",
+                         F.col("arrived_at").alias("first_arrival"), F.lit(1).cast("bigint").alias("copies"))
     return distinct_events(ev)
 
 
@@ -52,9 +59,9 @@ def shape_images(events: DataFrame, columns=USER_INFO_COLUMNS) -> DataFrame:
 
 
 def user_info_changes(binlog: DataFrame, after_seq: int | None,
-                      database: str = "shopdb", table: str = "user_info") -> DataFrame:
-    """Distinct-seq ``user_info`` changes after ``after_seq`` with struct images."""
-    ev = table_events(binlog, database, table, after_seq)
+                      database: str = "shopdb", table: str = "user_info", distinct: bool = True) -> DataFrame:
+    """``user_info`` changes after ``after_seq`` with struct images (one per seq unless ``distinct`` is False)."""
+    ev = table_events(binlog, database, table, after_seq, distinct)
     return shape_images(ev).select("seq", "op", "ts_ms", "first_arrival", "before", "after")
 
 
@@ -71,9 +78,10 @@ def image_struct_type(columns=USER_INFO_COLUMNS) -> str:
     return "struct<" + ",".join(f"`{c}`:string" for c in columns) + ">"
 
 
-def initial_load(snapshot: DataFrame, binlog: DataFrame, position: int | None) -> DataFrame:
+def initial_load(snapshot: DataFrame, binlog: DataFrame, position: int | None,
+                 distinct: bool = True) -> DataFrame:
     """Snapshot reads followed by every later change of ``shopdb.user_info``."""
-    return snapshot_changes(snapshot).unionByName(user_info_changes(binlog, position))
+    return snapshot_changes(snapshot).unionByName(user_info_changes(binlog, position, distinct=distinct))
 
 
 def as_change_frame(changes: DataFrame, database: str = "shopdb", table: str = "user_info",

@@ -16,7 +16,8 @@ from changeflow.sinks.files import write_and_read
 from changeflow.sources.changefeed import read_binlog, read_snapshot, snapshot_position
 
 
-def load_changes(spark: SparkSession, data_dir: str, until_ms: int | None = None) -> DataFrame:
+def load_changes(spark: SparkSession, data_dir: str, until_ms: int | None = None,
+                 distinct: bool = True) -> DataFrame:
     """Initial load of ``user_info`` (snapshot then changes) as struct-image changes.
 
     The position is read before the snapshot rows, so the two parts meet with
@@ -27,7 +28,7 @@ def load_changes(spark: SparkSession, data_dir: str, until_ms: int | None = None
     binlog = read_binlog(spark, data_dir)
     if until_ms is not None:
         binlog = binlog.where(F.col("ts_ms") <= F.lit(until_ms))
-    return ch.initial_load(snapshot, binlog, position)
+    return ch.initial_load(snapshot, binlog, position, distinct)
 
 
 def epoch_ms(moment: str) -> int:
@@ -38,8 +39,12 @@ def epoch_ms(moment: str) -> int:
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table now: last write per id wins, deletes remove ids."""
-    return ch.latest_rows(ch.records(load_changes(spark, data_dir)))
+    """The user table now: last write per id wins, deletes remove ids.
+
+    Copies of an event need no separate pass: the last-record rule breaks seq
+    ties by earliest arrival, so the plan has a single shuffle, by id.
+    """
+    return ch.latest_rows(ch.records(load_changes(spark, data_dir, distinct=False)))
 
 
 def current_state_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +60,7 @@ def current_state_table(spark: SparkSession, data_dir: str, out_dir: str | None
 def state_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-03-15 00:00:00") -> DataFrame:
     """The user table as it stood at ``moment`` (UTC), ties at the moment included."""
     until_ms = epoch_ms(moment)
-    return ch.latest_rows(ch.records(load_changes(spark, data_dir, until_ms)))
+    return ch.latest_rows(ch.records(load_changes(spark, data_dir, until_ms, distinct=False)))
 
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
