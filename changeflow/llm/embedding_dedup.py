@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.graph import Forest, components
+from changeflow.llm.graph import Forest, name_groups
 from changeflow.operators.sizing import global_row_number
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
@@ -113,10 +113,10 @@ def near_duplicates(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
 
     def compare(table: pa.Table) -> pa.Table:
         i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        x, rep, copies = matrix(table.column("vector"), width), table.column("rep").to_numpy(), table.column("copies").to_numpy()
+        x, place, copies = (matrix(table.column("vector"), width), *(table.column(c).to_numpy() for c in ("place", "copies")))
         tile = table.column("tile").to_numpy()
         left, right = np.flatnonzero(tile == i), np.flatnonzero(tile == j)
-        links, forest, a, b = np.zeros(len(rep), np.int64), Forest(len(rep)), [], []
+        links, forest, a, b = np.zeros(len(place), np.int64), Forest(len(place)), [], []
         for p, q in close_pairs(x[left], x[right], axes, least):
             p, q = left[p], right[q]
             if i == j:
@@ -127,16 +127,15 @@ def near_duplicates(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
                 if forest.join(s, t):
                     a.append(s), b.append(t)
         own = np.flatnonzero(links)
-        return pa.table({"a": np.concatenate([rep[own], rep[np.array(a, int)]]), "b": pa.concat_arrays(
-            [pa.nulls(len(own), pa.int64()), pa.array(rep[np.array(b, int)], pa.int64())]), "links": np.append(links[own], np.zeros(len(a), int))})
+        return pa.table({"a": np.concatenate([place[own], place[np.array(a, int)]]), "b": pa.concat_arrays(
+            [pa.nulls(len(own), pa.int64()), pa.array(place[np.array(b, int)], pa.int64())]), "links": np.append(links[own], np.zeros(len(a), int))})
 
     found = write_and_read(spark, tiled.join(partners, "tile").groupBy("i", "j").applyInArrow(compare, "a long, b long, links long"),
                            f"{folder}/links")
-    counts = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    linked = components(spark, found.where("b is not null").select("a", "b")).withColumnRenamed("node", "rep")
-    groups = write_and_read(spark, classes.join(counts, "rep", "left").join(linked, "rep", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")),
-        f"{folder}/groups")
+    counts = found.groupBy(F.col("a").alias("place")).agg(F.sum("links").alias("links"))
+    named = name_groups(spark, tiled.join(counts, "place", "left"), found.where("b is not null").select("a", "b"), "place", "rep", folder)
+    groups = write_and_read(spark, named.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"),
+                            f"{folder}/groups")
     alone = rows.where(~good).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     out = rows.where(good).join(groups, "vector").select("id", "n_links", "component_id").unionByName(alone)
     return out.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))).withColumnRenamed("id", id_col)

@@ -44,6 +44,14 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def name_groups(spark: SparkSession, rows: DataFrame, edges: DataFrame, node: str, member: str, folder: str) -> DataFrame:
+    """``rows`` with ``component_id``: the smallest ``member`` among all rows whose ``node`` is reachable by ``edges``."""
+    rows = rows.join(components(spark, edges), F.col(node) == F.col("node"), "left").drop("node")
+    rows = write_and_read(spark, rows.withColumn("component", F.coalesce("component", node)), f"{folder}/members")
+    names = write_and_read(spark, rows.groupBy("component").agg(F.min(member).alias("component_id")), f"{folder}/names")
+    return rows.join(names, "component").drop("component")
+
+
 class Forest:
     """Union-find over row numbers inside one task: keeps just the links that join two groups."""
 

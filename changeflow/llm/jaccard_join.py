@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.graph import Forest, components
+from changeflow.llm.graph import Forest, components, name_groups
 from changeflow.llm.text import mix, slices, utf8, word_hashes
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
@@ -90,9 +90,8 @@ def overlaps(index: tuple, tokens: np.ndarray, before: np.ndarray, counts: np.nd
     names, ends, members = index
 
     def held(some: np.ndarray) -> np.ndarray:
-        k = np.searchsorted(names, some)
-        k = k[k < len(names)]
-        k = k[np.isin(names[k], some, assume_unique=True)]
+        k = np.minimum(np.searchsorted(names, some), len(names) - 1)
+        k = k[names[k] == some]
         start, n = ends[k], ends[k + 1] - ends[k]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         return np.bincount(members[np.repeat(start, n) + within], minlength=len(counts))
@@ -130,7 +129,8 @@ def links_in(sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tup
 
 
 def family_links(spark: SparkSession, texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the classes of each family. ``families`` has id, one, n_shingles and family."""
+    """Links (a, b) between sets of each family, by fingerprint. ``families`` has, for each set, the id of a row with it,
+    the fingerprint ``one``, n_shingles and family."""
     total = families.groupBy("family").agg(F.sum("n_shingles").alias("held"))
     groups = int(total.agg(F.sum("held")).first()[0] or 0) // TILE_SHINGLES + 1
     groups = max(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -149,11 +149,11 @@ def family_links(spark: SparkSession, texts: DataFrame, families: DataFrame, per
         tokens, at = shingle_sets(table.column("text"))
         same = _fingerprints(tokens, at)[0] == table.column("one").to_numpy()  # a repeated id may have other texts
         rows = np.flatnonzero(same & (np.diff(at) > 0))
-        ids, tile, i = table.column("id").to_numpy()[rows], table.column("tile").to_numpy()[rows], table.column("i")[0].as_py()
+        sets, tile, i = table.column("one").to_numpy()[rows], table.column("tile").to_numpy()[rows], table.column("i")[0].as_py()
         left = (tile == i) | (i < 0)
         found = links_in([tokens[at[r]:at[r + 1]] for r in rows], left, percent) if left.any() else []
         a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
+        return pa.table({"a": sets[a], "b": sets[b]})
 
     return (texts.join(placed, "id").groupBy("task", "i", "j").applyInArrow(compare, "a long, b long"))
 
@@ -174,15 +174,15 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     classes = write_and_read(spark, linkable.groupBy("one", "two").agg(
         F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "id").alias("bands")),
         f"{folder}/classes")
-    keys = classes.select("rep", F.explode("bands").alias("key"))
-    stars = write_and_read(spark, keys.groupBy("key").agg(F.min("rep").alias("b"), F.count("*").alias("n"))
+    keys = classes.select("one", F.explode("bands").alias("key"))
+    stars = write_and_read(spark, keys.groupBy("key").agg(F.min("one").alias("b"), F.count("*").alias("n"))
                            .where("n > 1").select("key", "b"), f"{folder}/stars")
-    family = components(spark, keys.join(stars, "key").where("rep <> b").select(F.col("rep").alias("a"), "b"))
-    families = write_and_read(spark, classes.join(family, F.col("rep") == F.col("node")).select(
+    family = components(spark, keys.join(stars, "key").where("one <> b").select(F.col("one").alias("a"), "b"))
+    families = write_and_read(spark, classes.join(family, F.col("one") == F.col("node")).select(
         F.col("rep").alias("id"), "one", "n_shingles", F.col("component").alias("family")), f"{folder}/families")
-    linked = components(spark, family_links(spark, texts, families, percent))
-    groups = write_and_read(spark, classes.join(linked, F.col("rep") == F.col("node"), "left").select(
-        "one", "two", F.coalesce("component", "rep").alias("component_id")), f"{folder}/groups")
+    links = family_links(spark, texts, families, percent)
+    groups = write_and_read(spark, name_groups(spark, classes.select("one", "two", "rep"), links, "one", "rep", folder)
+                            .select("one", "two", "component_id"), f"{folder}/groups")
     copies = (signed.where("id is not null").select("id", "n_shingles", "one", "two").join(groups, ["one", "two"], "left")
               .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
                       .alias("component_id"), F.col("one").alias("set_id")))
