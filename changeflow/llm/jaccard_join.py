@@ -30,6 +30,7 @@ from changeflow.sinks.files import write_and_read
 WORDS = 5
 BANDS, ROWS = 40, 4
 TILE_SHINGLES = 400_000
+SHORT_HASHES = 1 << 20
 _DRAW = np.random.default_rng(7)
 _PLACE = _DRAW.integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TIMES = _DRAW.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -155,7 +156,11 @@ def family_links(spark: SparkSession, texts: DataFrame, families: DataFrame, per
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": sets[a], "b": sets[b]})
 
-    return (texts.join(placed, "id").groupBy("task", "i", "j").applyInArrow(compare, "a long, b long"))
+    # Most texts are in no family. A set of short hashes, bounded in size, keeps nearly all of these out of the shuffle.
+    short = F.pmod(F.xxhash64("id"), F.lit(SHORT_HASHES))
+    wanted = F.broadcast(families.select(short.alias("short")).distinct())
+    texts = texts.join(wanted, short == F.col("short"), "left_semi")
+    return texts.join(placed.hint("merge"), "id").groupBy("task", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -177,7 +182,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     keys = classes.select("one", F.explode("bands").alias("key"))
     stars = write_and_read(spark, keys.groupBy("key").agg(F.min("one").alias("b"), F.count("*").alias("n"))
                            .where("n > 1").select("key", "b"), f"{folder}/stars")
-    family = components(spark, keys.join(stars, "key").where("one <> b").select(F.col("one").alias("a"), "b"))
+    family = components(spark, keys.join(stars.hint("merge"), "key").where("one <> b").select(F.col("one").alias("a"), "b"))
     families = write_and_read(spark, classes.join(family, F.col("one") == F.col("node")).select(
         F.col("rep").alias("id"), "one", "n_shingles", F.col("component").alias("family")), f"{folder}/families")
     links = family_links(spark, texts, families, percent)
