@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object (never null)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True when the text parses as a JSON object and ends with it (never null)."""
+    return F.coalesce(F.json_object_keys(_col(text)).isNotNull() & _col(text).rlike(r"\}\s*\z"), F.lit(False))
 
 
 def is_json_null(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ def url_path(url: Column) -> Column:
 def url_query(url: Column) -> Column:
     """The url after the first '?', or null when there is none."""
     pos = F.instr(url, "?")
-    return F.when(pos > 0, F.substring(url, pos + 1, 1 << 30))
+    return F.when(pos > 0, F.substring(url, pos + 1, F.length(url)))
 
 
 def _param_regex(name: str) -> str:
@@ -31,10 +31,10 @@ def param(query: Column, name: str) -> Column:
     """First value of a form parameter, decoded ('+' is a space, %XX is UTF-8).
 
     A parameter given without '=' or with nothing after it is ''; an absent
-    one is null; undecodable percent escapes give null.
+    one is null; a value whose percent escapes can't be decoded stays as it was sent.
     """
     raw = F.regexp_extract(query, _param_regex(name), 1)
-    return F.when(has_param(query, name), F.try_url_decode(raw))
+    return F.when(has_param(query, name), F.coalesce(F.try_url_decode(raw), raw))
 
 
 def int32_text(text: Column) -> Column:

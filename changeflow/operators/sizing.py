@@ -1,4 +1,4 @@
-"""Size checks that guard broadcasts and global numbering."""
+"""Global numbering of rows."""
 
 from __future__ import annotations
 
@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows;
-    otherwise leave the join to a shuffle (with AQE's skew splitting)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def global_row_number(spark: SparkSession, df: DataFrame, order: list[str], out: str,
                       partitions: int | None = None) -> DataFrame:

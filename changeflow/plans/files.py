@@ -23,14 +23,14 @@ def text_dir_scan(spark: SparkSession, inbox: str) -> DataFrame:
     lines = files.select("path", text.alias("_t")).where(F.col("_t") != "") \
                  .select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("line", r"\r$", "").alias("line"))
+                        F.regexp_replace("line", r"\r\z", "").alias("line"))
 
 
 def whole_file_scan(spark: SparkSession, root: str, keep_line_ends: bool = False) -> DataFrame:
     """Each file under ``root`` as one string: line ends dropped, or every line ended by '\\n'."""
     files = read_files(spark, list_files(spark, root, recursive=True))
     text = decode_utf8(F.col("content"))
-    trimmed = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    trimmed = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     if keep_line_ends:
         out = F.when(text == "", F.lit("")).otherwise(F.concat(F.regexp_replace(trimmed, LINE_END, "\n"), F.lit("\n")))
     else:

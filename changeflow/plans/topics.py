@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.ordered import previous_in_key
-from changeflow.operators.sizing import broadcast_if_small, global_row_number
+from changeflow.operators.sizing import global_row_number
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
 from changeflow.sources.topics import distinct_messages, read_topic, topic_scan
@@ -29,10 +29,11 @@ def publish(spark: SparkSession, data_dir: str, topic: str = "relay-out", partit
     frame = m.select(F.lit(topic).alias("topic"), part.alias("partition"),
                      F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
                      "publish_time", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
-    ordered = frame.repartition(partitions, "partition").sortWithinPartitions(
-        "partition", "publish_time", "src_partition", "src_offset")
-    back = write_and_read(spark, ordered, out_dir or run_folder(spark, f"topic-{topic}"))
-    return back.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    order = ["partition", "publish_time", "src_partition", "src_offset"]
+    path = out_dir or run_folder(spark, f"topic-{topic}")
+    # Ranges of the order, not whole partitions, so that a topic of any size is written by many tasks.
+    frame.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").parquet(path)
+    return spark.read.parquet(path).select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def resume_points(acks: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages each subscription has not acknowledged and will receive on restart."""
     msgs = distinct_messages(read_topic(spark, data_dir, "keyed_messages")).select("topic", "partition", "offset")
     acks = read_topic(spark, data_dir, "subscription_acks")
-    subs = broadcast_if_small(acks.select("subscription", "topic").distinct())
-    points = broadcast_if_small(resume_points(acks).select("subscription", "topic", "partition", "acked"))
+    subs = acks.select("subscription", "topic").distinct()
+    points = resume_points(acks).select("subscription", "topic", "partition", "acked")
     per_sub = msgs.join(subs, "topic").join(points, ["subscription", "topic", "partition"], "left")
     return per_sub.where(F.col("acked").isNull() | (F.col("offset") > F.col("acked"))).select(
         "subscription", "partition", "offset")
@@ -110,19 +111,16 @@ def relay(spark: SparkSession, data_dir: str, rate: float = 0, count: int = -1,
     """Relay the first ``count`` distinct messages (all when negative, one when zero)
     in publish order, numbering them with a running ``sent`` count.
 
-    ``rate`` (messages per second, zero or less is unlimited) paces the
-    streaming writer; it never changes which messages are sent.
+    With a positive ``rate`` (messages per second) each message also gets its
+    ``send_at``, seconds after the start; the written topic is ordered by it.
     """
     m = distinct_messages(read_topic(spark, data_dir, "keyed_messages")).select(
         "publish_time", "partition", "offset", "key", "value")
     order = ["publish_time", "partition", "offset"]
+    numbered = global_row_number(spark, m, order, "sent")
     if count >= 0:
-        n = max(count, 1)
-        top = m.orderBy(*order).limit(n)
-        w = Window.orderBy(*order)
-        # At most n rows reach this single-partition window: the limit is the feature.
-        numbered = top.withColumn("sent", F.row_number().over(w).cast("bigint"))
-    else:
-        numbered = global_row_number(spark, m, order, "sent")
+        numbered = numbered.where(F.col("sent") <= max(count, 1))
+    if rate > 0:
+        numbered = numbered.withColumn("send_at", (F.col("sent") - 1) / float(rate))
     back = write_and_read(spark, numbered, out_dir or run_folder(spark, "relay-out"))
     return back.select("partition", "offset", "key", "value", "sent")

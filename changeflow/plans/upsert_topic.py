@@ -12,7 +12,7 @@ from changeflow.functions.images import (USER_INFO_COLUMNS, image_map, image_str
                                          printed_values, row_json, rows_equal)
 from changeflow.operators.ordered import previous_in_key
 from changeflow.session import run_folder
-from changeflow.sinks.files import write_and_read
+from changeflow.sinks.files import read_version, write_version
 from changeflow.sources.topics import distinct_messages, read_topic
 
 OFFSET_BUCKET_BITS = 16
@@ -118,9 +118,12 @@ def live_rows(table: DataFrame) -> DataFrame:
         F.col("key").alias("id"), *[F.col("row")[c].alias(c) for c in USER_INFO_COLUMNS if c != "id"])
 
 
+def apply_upserts(spark: SparkSession, messages: DataFrame, table_dir: str) -> DataFrame:
+    """Merge a batch of upsert messages into the table stored at ``table_dir``; returns its live rows."""
+    merged = merge_upserts(read_version(spark, table_dir), decode_upserts(messages))
+    return live_rows(write_version(spark, merged, table_dir))
+
+
 def warehouse_apply(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep a warehouse copy of the user table current from the upsert topic."""
-    decoded = decode_upserts(read_topic(spark, data_dir, "ods_user_info"))
-    path = table_dir or run_folder(spark, "warehouse_user_info")
-    table = write_and_read(spark, merge_upserts(None, decoded), path)
-    return live_rows(table)
+    return apply_upserts(spark, read_topic(spark, data_dir, "ods_user_info"), table_dir or run_folder(spark, "warehouse_user_info"))

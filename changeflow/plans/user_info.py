@@ -209,7 +209,7 @@ def deleted_recreated(spark: SparkSession, data_dir: str) -> DataFrame:
                     ((F.col("_next_ins.ts") - F.col("ts_ms")) / 1000.0).cast("double").alias("gap_s"))
 
 
-def key_rename_chains(spark: SparkSession, data_dir: str, max_rounds: int | None = None) -> DataFrame:
+def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow primary-key changes from each former id to the id it finally carries.
 
     Each round extends every open chain by its next edge (the earliest edge out
@@ -239,7 +239,7 @@ def key_rename_chains(spark: SparkSession, data_dir: str, max_rounds: int | None
             (F.col("hops") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("hops"),
             F.col("n").isNotNull().alias("open"))
         state = write_and_read(spark, state, f"{path}-round{rounds}")
-        if state.where("open").limit(1).count() == 0 or (max_rounds and rounds >= max_rounds):
+        if state.where("open").limit(1).count() == 0:
             break
     return state.select("old_id", F.col("cur").alias("final_id"), F.col("hops").cast("int"), "last_seq")
 
@@ -270,8 +270,8 @@ def level_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("user_level", "col.dt", "col.d").where(F.col("dt").isNotNull())
     per_day = deltas.groupBy("user_level", "dt").agg(F.sum("d").alias("d"))
     days = per_day.groupBy("user_level").agg(F.min("dt").alias("lo")).select(
-        "user_level", F.explode(F.sequence(F.col("lo"), day(last_day))).alias("dt"))
-    grid = days.join(per_day, ["user_level", "dt"], "left").fillna(0, ["d"])
+        "user_level", F.explode(F.sequence(F.col("lo"), day(last_day))).alias("dt"), F.lit(0).cast("bigint").alias("d"))
+    grid = days.unionByName(per_day).groupBy("user_level", "dt").agg(F.sum("d").alias("d"))  # a null level is a group too
     w = Window.partitionBy("user_level").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
     out = grid.select("dt", "user_level", F.sum("d").over(w).cast("bigint").alias("users"))
     return out.where(F.col("users") > 0)
