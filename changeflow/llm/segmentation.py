@@ -30,9 +30,9 @@ from changeflow.llm.text import mix, slices, utf8
 SPACE = "▁"
 #: No piece holds a space after another character, or a line end beside others, so a text's chunks are cut apart.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n+")
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 150_000
 FAR = 100.0
-SLICE = 1 << 20
+SLICE = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = 0x110000  # codes from here on stand for bytes
 
@@ -291,6 +291,7 @@ def sample_segmentations(spark: SparkSession, docs: DataFrame, model: bytes, k:
             _worker.clear()
             _worker[shared.value] = Lattices(shared.value)
         for batch in batches:
+            pa.default_memory_pool().release_unused()  # of earlier batches, and of other jobs in the same worker
             for part in slices(batch, "text", SLICE):
                 found = list(sample_texts(_worker[shared.value], part.column("text").to_pylist(), part.column("key").to_numpy().view(np.uint64), k))
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
