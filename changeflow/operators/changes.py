@@ -33,6 +33,11 @@ def filter_tables(binlog: DataFrame, databases: list[str], tables: list[str]) ->
     return binlog.where(db.isNotNull() & full_match(db, databases) & full_match(qualified, tables))
 
 
+def with_images(binlog: DataFrame) -> DataFrame:
+    """Changes that carry the image they need: before for a delete, after for any other."""
+    return binlog.where(is_json_object(F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))))
+
+
 def table_events(binlog: DataFrame, database: str | None, table: str,
                  after_seq: int | None = None, distinct: bool = True) -> DataFrame:
     """Distinct-seq events of one table (``database`` None matches any), after ``after_seq``.

@@ -9,6 +9,8 @@ per non-empty (key, bucket), so a hot key is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +56,22 @@ def running_max_in_key(df: DataFrame, keys: list[str], order: Column, value: str
     carry = per_bucket.select(*keys, _B, F.max("_cf_bmax").over(earlier).alias("_cf_carry"))
     joined = local.join(carry, [*keys, _B], "left")
     return joined.select(*df.columns, F.greatest("_cf_local", "_cf_carry").alias(out))
+
+
+def latest_as_of(rows: DataFrame, facts: DataFrame, key: str, at: str, bucket: Callable[[Column], Column],
+                 out: str) -> DataFrame:
+    """Add ``out``: the largest fact of the row's key whose ``at`` isn't after the row's own.
+
+    ``facts`` has the columns ``key``, ``at`` and ``fact``, a struct that starts with ``at`` so that the latest is the
+    largest. Rows and facts share one timeline per key, read in buckets of ``at``; no pairs of them are formed. Rows
+    without a key or a time are kept, with a null ``out``.
+    """
+    fact_type, row_type = facts.schema["fact"].dataType, rows.schema
+    timed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    asked = rows.where(timed).select(F.col(key).alias("k"), F.col(at).alias("t"), F.lit(1).alias("asks"),
+                                     F.lit(None).cast(fact_type).alias("fact"), F.struct(*rows.columns).alias("row"))
+    known = facts.where(timed).select(F.col(key).alias("k"), F.col(at).alias("t"), F.lit(0).alias("asks"),
+                                      "fact", F.lit(None).cast(row_type).alias("row"))
+    line = running_max_in_key(known.unionByName(asked), ["k"], F.struct("t", "asks"), "fact", bucket(F.col("t")), out)
+    found = line.where(F.col("asks") == 1).select("row.*", out)
+    return found.unionByName(rows.where(~timed).withColumn(out, F.lit(None).cast(fact_type)))

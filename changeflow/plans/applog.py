@@ -5,7 +5,7 @@ and parse them for page, device and latency reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.images import is_json_object
@@ -164,3 +164,16 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     g = s.groupBy("mid", "session").agg(F.max("t").alias("end"), F.sum("n").alias("lines"))
     return g.select("mid", F.timestamp_micros("session").alias("session_start"),
                     F.timestamp_micros("end").alias("session_end"), F.col("lines").cast("bigint"))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices first seen on each UTC day that are active again ``day`` days later, and their share of that day's new ones.
+
+    A device comes down to its set of active dates before the shuffle, so a busy device costs no more than a quiet one.
+    """
+    p = parsed_logs(spark, data_dir).where(~F.col("dirty") & F.col("mid").isNotNull())
+    seen = p.groupBy("mid").agg(F.collect_set(utc_date(F.col("received_at"))).alias("dates"))
+    days = seen.select(F.array_min("dates").alias("first_dt"), F.explode("dates").alias("dt"))
+    counts = days.groupBy("first_dt", F.date_diff("dt", "first_dt").alias("day")).agg(F.count(F.lit(1)).alias("devices"))
+    new = F.max("devices").over(Window.partitionBy("first_dt"))  # every device is active on its first day
+    return counts.withColumn("share", F.col("devices") / new)

@@ -141,7 +141,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_table_state(binlog: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Last event per id of one table (delete removes); images as string structs.
+    """Last event per id of one table (delete removes); images as string structs, ``first_seq`` of the id beside them.
 
     Copies need no separate pass: the last-event rule picks one deterministically.
     """
@@ -152,16 +152,18 @@ def keyed_table_state(binlog: DataFrame, table: str, columns: list[str]) -> Data
     key = F.when(F.col("op") == "d", before["id"]).otherwise(after["id"])
     recs = ev.select(key.alias("key"), "seq", (-F.unix_micros("arrived_at")).alias("tie"),
                      F.col("op"), after.alias("after")).where(F.col("key").isNotNull())
-    last = recs.groupBy("key").agg(F.max_by(F.struct("op", "after"), F.struct("seq", "tie")).alias("e"))
+    last = recs.groupBy("key").agg(F.max_by(F.struct("op", "after"), F.struct("seq", "tie")).alias("e"),
+                                   F.min("seq").alias("first_seq"))
     return last.where((F.col("e.op") != "d") & F.col("e.after").isNotNull()).select(
-        F.col("key").alias("id_text"), "e.after.*")
+        F.col("key").alias("id_text"), "first_seq", "e.after.*")
 
 
-def order_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current order table; amounts as decimal(18,2), epoch-ms times as timestamps."""
-    s = keyed_table_state(read_binlog(spark, data_dir), "order_info",
+def current_orders(binlog: DataFrame) -> DataFrame:
+    """Current order table with typed columns, and the ``first_seq`` that names each order."""
+    s = keyed_table_state(binlog, "order_info",
                           ["user_id", "total_amount", "order_status", "province_id", "create_time", "operate_time"])
     return s.select(
+        "first_seq",
         F.col("id_text").try_cast("bigint").alias("id"),
         F.col("user_id").try_cast("bigint").alias("user_id"),
         F.col("total_amount").try_cast("decimal(18,2)").alias("total_amount"),
@@ -171,6 +173,11 @@ def order_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_millis(F.col("operate_time").try_cast("bigint")).alias("operate_time"))
 
 
+def order_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order table; amounts as decimal(18,2), epoch-ms times as timestamps."""
+    return current_orders(read_binlog(spark, data_dir)).drop("first_seq")
+
+
 def favor_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current favourites: inserted favourites that no later delete removed."""
     s = keyed_table_state(read_binlog(spark, data_dir), "favor_info",
