@@ -3,6 +3,9 @@ their backlog, offset gaps, key skew, paced relays and progress counts."""
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from changeflow.sinks.files import write_and_read
 from changeflow.sources.topics import distinct_messages, read_topic, topic_scan
 
 OFFSET_BUCKET_BITS = 16
+log = logging.getLogger(__name__)
 
 
 def scan(spark: SparkSession, data_dir: str, start_offsets: dict[int, int] | None = None) -> DataFrame:
@@ -111,8 +115,7 @@ def relay(spark: SparkSession, data_dir: str, rate: float = 0, count: int = -1,
     """Relay the first ``count`` distinct messages (all when negative, one when zero)
     in publish order, numbering them with a running ``sent`` count.
 
-    With a positive ``rate`` (messages per second) each message also gets its
-    ``send_at``, seconds after the start; the written topic is ordered by it.
+    With a positive ``rate`` no second sees more than that many messages (or one, where the rate is lower).
     """
     m = distinct_messages(read_topic(spark, data_dir, "keyed_messages")).select(
         "publish_time", "partition", "offset", "key", "value")
@@ -120,7 +123,24 @@ def relay(spark: SparkSession, data_dir: str, rate: float = 0, count: int = -1,
     numbered = global_row_number(spark, m, order, "sent")
     if count >= 0:
         numbered = numbered.where(F.col("sent") <= max(count, 1))
+    path = out_dir or run_folder(spark, "relay-out")
     if rate > 0:
-        numbered = numbered.withColumn("send_at", (F.col("sent") - 1) / float(rate))
-    back = write_and_read(spark, numbered, out_dir or run_folder(spark, "relay-out"))
+        send_paced(spark, numbered, rate, path)
+        back = spark.read.schema(numbered.schema).parquet(path)
+    else:
+        back = write_and_read(spark, numbered, path)
     return back.select("partition", "offset", "key", "value", "sent")
+
+
+def send_paced(spark: SparkSession, numbered: DataFrame, rate: float, path: str) -> None:
+    """Append numbered messages to the topic at ``path``, one turn's allowance at a time, and log the count sent."""
+    allowance = max(1, int(rate))
+    pause = allowance / rate
+    turns = write_and_read(spark, numbered.withColumn("turn", F.floor((F.col("sent") - 1) / allowance)),
+                           run_folder(spark, "relay-turns"), ["turn"])
+    sent = numbered.agg(F.max("sent")).first()[0] or 0
+    for turn in range(-(-sent // allowance)):
+        if turn:
+            time.sleep(pause)  # from the end of one turn to the start of the next
+        turns.where(F.col("turn") == turn).drop("turn").write.mode("append").parquet(path)
+        log.info("%d of %d messages sent", min(sent, (turn + 1) * allowance), sent)

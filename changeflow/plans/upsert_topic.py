@@ -12,7 +12,8 @@ from changeflow.functions.images import (USER_INFO_COLUMNS, image_map, image_str
                                          printed_values, row_json, rows_equal)
 from changeflow.operators.ordered import previous_in_key
 from changeflow.session import run_folder
-from changeflow.sinks.files import read_version, write_version
+from changeflow.sinks.console import print_lines
+from changeflow.sinks.files import read_version, write_and_read, write_version
 from changeflow.sources.topics import distinct_messages, read_topic
 
 OFFSET_BUCKET_BITS = 16
@@ -82,9 +83,15 @@ def retract_lines(decoded: DataFrame) -> DataFrame:
     return s.select("partition", "offset", F.col("id"), F.inline(lines))
 
 
-def retract_print(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = retract_lines(decode_upserts(read_topic(spark, data_dir, "ods_user_info")))
-    return r.select("partition", "offset", "row_kind", "is_add", "id", "line")
+def retract_print(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Print every line of the retract stream, each key's lines in order, and return them."""
+    r = retract_lines(decode_upserts(read_topic(spark, data_dir, "ods_user_info"))).select(
+        "partition", "offset", "row_kind", "is_add", "id", "line")
+    order = ["partition", "offset", "is_add"]
+    lines = write_and_read(spark, r.repartitionByRange(*order).sortWithinPartitions(*order),
+                           out_dir or run_folder(spark, "retract_lines"))
+    print_lines(lines.select("line"))
+    return lines
 
 
 def retract_net_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ and a republishing relay that reports its progress per batch."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from changeflow.plans.cdc_feed import flat_json
 from changeflow.session import run_folder
 from changeflow.sources.changefeed import read_snapshot, snapshot_position
 from changeflow.sources.tables import table_path
-from changeflow.streaming.common import file_stream, run_to_end
+from changeflow.streaming.common import consume_batches, file_stream, run_to_end
+
+log = logging.getLogger(__name__)
 
 
 def land_initial_load(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -50,21 +54,14 @@ def land_initial_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def republish_with_progress(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             max_files: int = 1) -> DataFrame:
-    """Republish keyed messages as a stream; each batch reports its sent count as an observed metric.
+    """Republish keyed messages as a stream and log how many each batch sent.
 
     Returns the final report: messages published and distinct (partition, offset).
     """
-    base = work_dir or run_folder(spark, "relay_progress")
-    msgs = file_stream(spark, table_path(data_dir, "keyed_messages"), max_files)
-    observed = msgs.observe("progress", F.count(F.lit(1)).alias("sent"))
+    def report(batch: DataFrame, number: int) -> None:
+        log.info("batch %d: %d messages sent", number, batch.count())
 
-    def start():
-        return (observed.writeStream.format("parquet").option("path", f"{base}/out")
-                .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-
-    query = run_to_end(start)
-    per_batch = [p.get("observedMetrics", {}).get("progress", {}) for p in query.recentProgress]
-    spark.sparkContext.setJobDescription(f"relay progress: {per_batch}")
-    out = spark.read.parquet(f"{base}/out")
+    msgs = file_stream(spark, table_path(data_dir, "keyed_messages"), max_files)
+    out = consume_batches(msgs, work_dir or run_folder(spark, "relay_progress"), report)
     return out.agg(F.count(F.lit(1)).alias("sent"),
                    F.count_distinct(F.struct("partition", "offset")).alias("distinct_sent"))

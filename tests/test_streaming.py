@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.plans import upsert_topic, user_info
+from changeflow.plans import records, topics, upsert_topic, user_info
 from changeflow.streaming import landing, upsert_changelog, user_info_state
 from tests.helpers import rows_of
 
@@ -63,3 +65,49 @@ def test_progress_counts_every_row(spark, split_dir):
     src = spark.read.parquet(f"{split_dir}/keyed_messages.parquet")
     assert r.sent == src.count()
     assert r.distinct_sent == src.select("partition", "offset").distinct().count()
+
+
+MESSAGES = "topic string, partition int, offset bigint, publish_time timestamp, key string, value string"
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    """Adds files of made-up messages with the given offsets to a topic, and returns the data folder."""
+    def add(table, offsets):
+        rows = spark.createDataFrame([
+            ("t", 0, o, datetime.fromtimestamp(o), f"k{o}", "text" if o == 2 else f'{{"id": {o}, "amount": 1.5}}') for o in offsets], MESSAGES)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        return str(tmp_path)
+    return add
+
+
+def test_forwarding_goes_on_after_the_last_acknowledged_message(spark, land, tmp_path):
+    def forwarded(offsets):
+        out = records.transactional_forward(spark, land("typed_records", offsets), ["x", "y", "x"], f"{tmp_path}/work")
+        return sorted((r.source_offset, r.copy, r.topic) for r in out.collect())
+
+    copies = lambda *offsets: [(o, n, t) for o in offsets for n, t in enumerate("xyx")]
+    assert forwarded([1, 2, 2]) == copies(1, 2)
+    assert forwarded([2, 3]) == copies(1, 2, 3)
+
+
+def test_records_are_read_once(spark, land, tmp_path):
+    read = lambda offsets: sorted(tuple(r)[:3] for r in records.record_read(spark, land("typed_records", offsets), f"{tmp_path}/work").collect())
+    assert read([1, 2]) == [(1, "k1", "1"), (2, "k2", None)]
+    assert read([2, 3]) == [(1, "k1", "1"), (2, "k2", None), (3, "k3", "3")]
+
+
+def test_relay_keeps_to_its_rate(spark, land):
+    started = time.monotonic()
+    out = topics.relay(spark, land("keyed_messages", range(6)), rate=2)
+    assert time.monotonic() - started >= 2
+    assert sorted((r.sent, r.key) for r in out.collect()) == [(n + 1, f"k{n}") for n in range(6)]
+
+
+def test_rejects_keep_their_bytes(spark, tmp_path):
+    frame = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
+    rows = [("p", 0, 0, None, frame(b'{"id":1}', b'{"op":"c"}')), ("p", 0, 1, None, frame(b"no", b"{}")), ("p", 0, 1, None, frame(b"no", b"{}"))]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, publish_time timestamp, payload binary").write.parquet(f"{tmp_path}/kv_payloads.parquet")
+    got = records.products_consume(spark, str(tmp_path), f"{tmp_path}/work").collect()
+    assert {(r.offset, r.status, (r.value_map or {}).get("op")) for r in got} == {(0, "ok", "c"), (1, "bad_json", None)} and len(got) == 2
+    assert [bytes(r.payload) for r in spark.read.parquet(f"{tmp_path}/work/rows").where("rejected = 'true'").collect()] == [frame(b"no", b"{}")]
