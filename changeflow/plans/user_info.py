@@ -167,7 +167,8 @@ def ods_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     msgs = recs.select(F.col("id").alias("key"),
                        F.when(F.col("row").isNotNull(), row_json(F.col("row"))).alias("value"), "seq")
     path = out_dir or run_folder(spark, "ods_user_info")
-    return write_and_read(spark, msgs.repartition("key").sortWithinPartitions("key", "seq"), path)
+    # Ranges of the order, not whole keys, so that a key with many changes is written by many tasks.
+    return write_and_read(spark, msgs.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq"), path)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
