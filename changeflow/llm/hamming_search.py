@@ -23,6 +23,15 @@ from changeflow.sinks.files import write_and_read
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 SHARD_CODES = 250_000
+BLOCK_QUERIES = 32  # searched at once, so that their candidates fit in memory even if all codes are alike
+#: For each radius, the numbers that turn a segment into all segments at this distance.
+_ALL = np.arange(1 << SEGMENT_BITS)
+FLIPS = [_ALL[np.bitwise_count(_ALL) == radius] for radius in range(SEGMENT_BITS + 1)]
+
+
+def segments(codes: np.ndarray) -> np.ndarray:
+    """The segments of each code, as numbers."""
+    return np.ascontiguousarray(codes).view(np.uint16).reshape(-1, SEGMENTS)
 
 
 def sign_codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -41,35 +50,64 @@ def sign_codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & usable("vector")).mapInArrow(codes, "id long, code long")
 
 
-def search(codes: np.ndarray, ids: list[np.ndarray], queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its number, and the ids and distances of its ``k`` nearest, ordered by distance and id."""
-    held = np.array([len(x) for x in ids])
-    segment = lambda x: (x[:, None] >> np.arange(0, 64, SEGMENT_BITS, dtype=np.uint64)) & np.uint64((1 << SEGMENT_BITS) - 1)
-    index = []
-    for s in segment(codes).T:
-        order = np.argsort(s, kind="stable")
-        values, starts = np.unique(s[order], return_index=True)
-        index.append((values, np.append(starts, len(s)), order))
-    for number, (query, parts) in enumerate(zip(queries, segment(queries))):
-        away = [np.bitwise_count(values ^ part) for (values, _, _), part in zip(index, parts)]
-        seen, distance = np.zeros(len(codes), bool), np.full(len(codes), 65)
+class CodeIndex:
+    """Distinct codes, each with the sorted ids that have it, indexed by each of their segments."""
+
+    def __init__(self, codes: np.ndarray, ids: np.ndarray, id_starts: np.ndarray):
+        self.codes, self.ids, self.id_starts = codes, ids, id_starts
+        self.held = np.diff(id_starts)
+        self.orders, self.starts = [], []
+        for values in segments(codes).T:
+            self.orders.append(np.argsort(values, kind="stable"))
+            self.starts.append(np.searchsorted(values[self.orders[-1]], np.arange((1 << SEGMENT_BITS) + 1)))
+
+    def candidates(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a query and a code whose closest segment differs in ``radius`` bits, with their whole distances."""
+        found = []
+        for s, (order, starts) in enumerate(zip(self.orders, self.starts)):
+            values = segments(queries)[:, s, None] ^ FLIPS[radius]
+            first, n = starts[values].ravel(), (starts[values + 1] - starts[values]).ravel()
+            full = np.flatnonzero(n)
+            first, n, query = first[full], n[full], full // len(FLIPS[radius])
+            rows = order[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            query = np.repeat(query, n)
+            apart = np.bitwise_count(segments(self.codes[rows] ^ queries[query]))
+            new = (apart[:, :s] > radius).all(1) & (apart[:, s:] >= radius).all(1)  # else another segment has found it
+            found.append((query[new], rows[new], apart[new].sum(1, dtype=np.int64)))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` nearest ids of each query: query numbers, ids and distances, ordered by query, distance and id."""
+        open_, pairs, done = np.arange(len(queries)), tuple(np.zeros(0, np.int64) for _ in range(3)), []
         for radius in range(SEGMENT_BITS + 1):
-            for (_, starts, order), d in zip(index, away):
-                near = np.flatnonzero(d == radius)
-                if len(near):
-                    rows = np.concatenate([order[starts[v]:starts[v + 1]] for v in near])
-                    rows = rows[~seen[rows]]
-                    seen[rows], distance[rows] = True, np.bitwise_count(codes[rows] ^ query)
-            sure = np.flatnonzero(distance <= SEGMENTS * (radius + 1) - 1)
-            if held[sure].sum() >= k:
+            query, rows, far = self.candidates(queries[open_], radius)
+            pairs = tuple(np.concatenate(x) for x in zip(pairs, (open_[query], rows, far)))
+            sure = pairs[2] < SEGMENTS * (radius + 1)
+            covered = np.bincount(pairs[0][sure], self.held[pairs[1][sure]], len(queries)) >= k
+            if radius == SEGMENT_BITS:
+                covered[open_] = True
+            ready = covered[pairs[0]]
+            done.append(tuple(x[ready] for x in pairs))
+            pairs, open_ = tuple(x[~ready] for x in pairs), open_[~covered[open_]]
+            if not len(open_):
                 break
-        else:
-            sure = np.flatnonzero(seen)
-        sure = sure[np.argsort(distance[sure], kind="stable")]
-        sure = sure[distance[sure] <= distance[sure[min(np.searchsorted(np.cumsum(held[sure]), k), len(sure) - 1)]]]
-        found, far = np.concatenate([ids[r] for r in sure]), np.repeat(distance[sure], held[sure])
-        best = np.lexsort((found, far))[:k]
-        yield number, found[best], far[best]
+        query, rows, far = (np.concatenate(x) for x in zip(*done))
+        # Codes no farther than the one that holds the k-th id, then their ids.
+        order = np.lexsort((far, query))
+        query, rows, far = query[order], rows[order], far[order]
+        before = np.cumsum(self.held[rows]) - self.held[rows]
+        before -= before[np.searchsorted(query, query)]
+        last = np.full(len(queries), -1)
+        np.maximum.at(last, query[before < k], far[before < k])
+        near = far <= last[query]
+        query, rows, far = query[near], rows[near], far[near]
+        n = self.held[rows]
+        ids = self.ids[np.repeat(self.id_starts[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        query, far = np.repeat(query, n), np.repeat(far, n)
+        order = np.lexsort((ids, far, query))
+        query, ids, far = query[order], ids[order], far[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[best], ids[best], far[best]
 
 
 def nearest(spark: SparkSession, base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -86,22 +124,29 @@ def nearest(spark: SparkSession, base: DataFrame, queries: DataFrame, k: int) ->
                .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")))
     entries = write_and_read(spark, entries, f"{folder}/entries")
     asked = write_and_read(spark, queries.distinct(), f"{folder}/queries")
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries.count() // SHARD_CODES + 1)
-    dealt = entries.withColumn("shard", F.pmod(F.xxhash64("code"), F.lit(shards)).cast("int"))
-    spread = asked.select("code").distinct().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def one_shard(held: pa.Table, wanted: pa.Table) -> pa.Table:
-        q, ids, far = wanted.column("code").to_numpy(), [], []
-        if held.num_rows and len(q):
+    shards = entries.count() // SHARD_CODES + 1
+    # With fewer shards than tasks, each shard is searched by several tasks with a block of the queries each.
+    blocks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
+    number = lambda column, most: F.pmod(F.xxhash64("code"), F.lit(most)).cast("int").alias(column)
+    every = lambda column, most: F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias(column)
+    dealt = entries.select("code", "ids", number("shard", shards), every("block", blocks))
+    spread = asked.select("code").distinct().select("code", number("block", blocks), every("shard", shards))
+
+    def search(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        asked = wanted.column("code").to_numpy()
+        found = [tuple(np.zeros(0, np.int64) for _ in range(3))]
+        if held.num_rows:
             lists = held.column("ids").combine_chunks()
-            values, at = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            for _, i, d in search(held.column("code").to_numpy().view(np.uint64), np.split(values, at[1:-1]), q.view(np.uint64), k + 1):
-                ids.append(i), far.append(d)
-        return pa.table({"code": q[:len(ids)], "ids": pa.array(ids, pa.list_(pa.int64())), "far": pa.array(far, pa.list_(pa.int32()))})
-
-    found = (spread.groupBy("shard").cogroup(dealt.groupBy("shard"))
-             .applyInArrow(lambda wanted, held: one_shard(held, wanted), "code long, ids array<long>, far array<int>"))
-    merged = found.groupBy("code").agg(F.flatten(F.collect_list(F.arrays_zip(F.col("far"), F.col("ids")))).alias("near"))
+            index = CodeIndex(held.column("code").to_numpy().view(np.uint64), lists.flatten().to_numpy(),
+                              lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
+            for at in range(0, len(asked), BLOCK_QUERIES):
+                query, ids, far = index.nearest(asked[at:at + BLOCK_QUERIES].view(np.uint64), k + 1)
+                found.append((asked[query + at], ids, far))
+        return pa.table(dict(zip(("code", "ids", "far"), map(np.concatenate, zip(*found)))))
+
+    found = (spread.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
+             .applyInArrow(search, "code long, ids long, far long"))
+    merged = found.groupBy("code").agg(F.collect_list(F.struct(F.col("far").cast("int").alias("far"), "ids")).alias("near"))
     merged = write_and_read(spark, merged.select("code", F.slice(F.array_sort("near"), 1, k + 1).alias("near")), f"{folder}/merged")
     own = asked.join(merged, "code").select(F.col("id").alias("query_id"), F.slice(F.filter(
         "near", lambda x: x["ids"] != F.col("id")), 1, k).alias("near"))
