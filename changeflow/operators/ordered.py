@@ -46,16 +46,27 @@ def next_in_key(df: DataFrame, keys: list[str], order: Column, values: list[str]
 def running_max_in_key(df: DataFrame, keys: list[str], order: Column, value: str,
                        bucket: Column, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` over this and all earlier rows of the key."""
+    return _running(df, keys, order, value, bucket, out, F.max, F.greatest)
+
+
+def running_sum_in_key(df: DataFrame, keys: list[str], order: Column, value: str,
+                       bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` (no nulls) over this and all earlier rows of the key."""
+    return _running(df, keys, order, value, bucket, out, F.sum, lambda local, carry: local + F.coalesce(carry, F.lit(0)))
+
+
+def _running(df: DataFrame, keys: list[str], order: Column, value: str, bucket: Column, out: str,
+             total: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
     d = df.withColumn(_B, bucket).withColumn("_cf_ord", order)
     w = (Window.partitionBy(*keys, _B).orderBy("_cf_ord")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = d.withColumn("_cf_local", F.max(value).over(w))
-    per_bucket = d.groupBy(*keys, _B).agg(F.max(value).alias("_cf_bmax"))
+    local = d.withColumn("_cf_local", total(value).over(w))
+    per_bucket = d.groupBy(*keys, _B).agg(total(value).alias("_cf_total"))
     earlier = (Window.partitionBy(*keys).orderBy(_B)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*keys, _B, F.max("_cf_bmax").over(earlier).alias("_cf_carry"))
+    carry = per_bucket.select(*keys, _B, total("_cf_total").over(earlier).alias("_cf_carry"))
     joined = local.join(carry, [*keys, _B], "left")
-    return joined.select(*df.columns, F.greatest("_cf_local", "_cf_carry").alias(out))
+    return joined.select(*df.columns, combine(F.col("_cf_local"), F.col("_cf_carry")).alias(out))
 
 
 def latest_as_of(rows: DataFrame, facts: DataFrame, key: str, at: str, bucket: Callable[[Column], Column],

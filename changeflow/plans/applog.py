@@ -12,7 +12,7 @@ from changeflow.functions.images import is_json_object
 from changeflow.functions.requests import has_param, int32_text, param, url_path, url_query
 from changeflow.operators.ordered import previous_in_key, running_max_in_key
 from changeflow.session import run_folder
-from changeflow.sinks.files import write_table, write_text
+from changeflow.sinks.files import write_and_read, write_table, write_text
 from changeflow.sources.tables import read_table
 
 DEFAULT_AGE = 20
@@ -79,11 +79,12 @@ def collect_rows(values: DataFrame) -> DataFrame:
 def applog_collect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive each log line by day and publish each value unchanged to ``ods_base_log``.
 
-    Both outputs come from one pass over the requests and are written in
-    overwrite mode, so a rerun leaves each holding the same requests once.
+    The requests are decoded and written once; both outputs are taken from that
+    table and replace what they held, so that a rerun after a failure leaves
+    each holding the same requests once, whatever has arrived in between.
     """
-    rows = collect_rows(applog_values(spark, data_dir))
     base = out_dir or run_folder(spark, "applog")
+    rows = write_and_read(spark, collect_rows(applog_values(spark, data_dir)), f"{base}/collected")
     write_text(rows.where(F.col("target") == "archive").select("dt", "line"), f"{base}/archive", ["dt"])
     write_table(rows.where(F.col("target") == "ods_base_log").select(
         F.lit(None).cast("binary").alias("key"), F.encode("line", "UTF-8").alias("value"),

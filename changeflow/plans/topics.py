@@ -9,7 +9,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.ordered import previous_in_key
+from changeflow.operators.ordered import previous_in_key, running_sum_in_key
 from changeflow.operators.sizing import global_row_number
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
@@ -60,26 +60,19 @@ def subscription_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog per subscription and partition: distinct messages above the resume point.
 
-    Messages are counted per offset bucket; a resume point adds the whole
-    buckets above it and scans only its own bucket, so no pairs of
-    subscriptions and messages are formed beyond one bucket.
+    Messages and resume points of a partition share one line, read from the
+    largest offset down: what a resume point has passed is its backlog. No
+    pairs of subscriptions and messages are formed.
     """
     msgs = distinct_messages(read_topic(spark, data_dir, "keyed_messages")).select("topic", "partition", "offset")
-    msgs = msgs.withColumn("b", F.shiftright("offset", OFFSET_BUCKET_BITS))
-    points = resume_points(read_topic(spark, data_dir, "subscription_acks")) \
-        .withColumn("b", F.shiftright("acked", OFFSET_BUCKET_BITS))
-    buckets = msgs.groupBy("topic", "partition", "b").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("mx"))
-    whole = points.alias("p").join(buckets.alias("k"), ["topic", "partition"]).where(F.col("k.b") > F.col("p.b")) \
-        .groupBy("subscription", "topic", "partition").agg(F.sum("n").alias("above"))
-    edge = points.join(msgs, ["topic", "partition", "b"]).where(F.col("offset") > F.col("acked")) \
-        .groupBy("subscription", "topic", "partition").agg(F.count(F.lit(1)).alias("edge"))
-    latest = buckets.groupBy("topic", "partition").agg(F.max("mx").alias("latest"))
-    out = points.join(whole, ["subscription", "topic", "partition"], "left") \
-                .join(edge, ["subscription", "topic", "partition"], "left") \
-                .join(latest, ["topic", "partition"], "left")
-    return out.select("subscription", "partition", "acked", "latest",
-                      (F.coalesce("above", F.lit(0)) + F.coalesce("edge", F.lit(0))).cast("bigint").alias("lag"),
-                      "last_ack_at")
+    points = resume_points(read_topic(spark, data_dir, "subscription_acks"))
+    line = points.withColumn("message", F.lit(0)).unionByName(
+        msgs.select("topic", "partition", F.col("offset").alias("acked"), F.lit(1).alias("message")), allowMissingColumns=True)
+    down = F.struct(-F.col("acked"), "message")  # a resume point comes before the message it has acknowledged
+    passed = running_sum_in_key(line, ["topic", "partition"], down, "message", -F.shiftright("acked", OFFSET_BUCKET_BITS), "lag")
+    latest = msgs.groupBy("topic", "partition").agg(F.max("offset").alias("latest"))
+    return passed.where(F.col("message") == 0).join(latest, ["topic", "partition"], "left").select(
+        "subscription", "partition", "acked", "latest", F.col("lag").cast("bigint").alias("lag"), "last_ack_at")
 
 
 def offset_gaps(frames: DataFrame) -> DataFrame:

@@ -1,3 +1,6 @@
+from datetime import datetime, timedelta
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from changeflow.plans import monitoring, quality, topics
@@ -55,3 +58,14 @@ def test_volume_anomalies_flag_few_hours(spark, sf001):
     a = monitoring.hourly_volume_anomalies(spark, sf001)
     total, flagged = a.count(), a.where("anomaly").count()
     assert total > 0 and flagged < 0.1 * total
+
+
+def test_late_arrivals_equal_all_pairs(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    minutes = {seq: int(seq + draw.integers(0, 9) * draw.integers(0, 2)) for seq in range(0, 300, 3)}  # with ties
+    at = lambda m: datetime(2026, 3, 1) + timedelta(minutes=m)
+    rows = [(s, "mysql.shopdb.t", at(m)) for s, m in minutes.items()] + [(30, "mysql.shopdb.t", at(900)), (30, "mysql.shopdb.t", at(900))]
+    spark.createDataFrame(rows, "seq long, topic string, arrived_at timestamp").write.parquet(f"{tmp_path}/binlog_events.parquet")
+    got = {r.seq: (r.first_arrival, r.overtaken_by) for r in monitoring.late_arrivals(spark, str(tmp_path)).collect()}
+    passed = {s: sum(o > s and n < m for o, n in minutes.items()) for s, m in minutes.items()}
+    assert got == {s: (at(minutes[s]), n) for s, n in passed.items() if n} and len(got) > 10
