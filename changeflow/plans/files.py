@@ -17,7 +17,7 @@ def text_dir_scan(spark: SparkSession, inbox: str) -> DataFrame:
 
     Lines split on '\\n' with one trailing '\\r' removed; a final newline adds no line.
     """
-    files = read_files(spark, list_files(spark, f"{inbox.rstrip('/')}/*", recursive=False))
+    files = read_files(list_files(spark, inbox, depth=1))
     text = decode_utf8(F.col("content"))
     body = F.when(F.col("_t").endswith("\n"), F.expr("substring(_t, 1, length(_t) - 1)")).otherwise(F.col("_t"))
     lines = files.select("path", text.alias("_t")).where(F.col("_t") != "") \
@@ -28,7 +28,7 @@ def text_dir_scan(spark: SparkSession, inbox: str) -> DataFrame:
 
 def whole_file_scan(spark: SparkSession, root: str, keep_line_ends: bool = False) -> DataFrame:
     """Each file under ``root`` as one string: line ends dropped, or every line ended by '\\n'."""
-    files = read_files(spark, list_files(spark, root, recursive=True))
+    files = read_files(list_files(spark, root))
     text = decode_utf8(F.col("content"))
     trimmed = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     if keep_line_ends:
@@ -40,7 +40,7 @@ def whole_file_scan(spark: SparkSession, root: str, keep_line_ends: bool = False
 
 def binary_file_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as exact bytes with its size and modification time."""
-    return read_files(spark, list_files(spark, root, recursive=True)).select(
+    return read_files(list_files(spark, root)).select(
         "path", "modification_time", "length", "content")
 
 

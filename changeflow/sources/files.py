@@ -1,91 +1,78 @@
-"""Landed files: listing and reading every file, including the ones Spark's
-file sources leave out (empty files and names starting with '_' or '.')."""
+"""Landed files, listed and read by tasks.
+
+Spark's file sources leave out empty files and names starting with '_' or '.'.
+Here every file counts. Folders are listed one level at a time, each level by
+many tasks, so that neither paths nor contents pass through the driver.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
-
-
-def list_files(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
-    """Files under the directories matching ``pattern`` (a Hadoop glob), via the Hadoop FileSystem API.
-
-    Listing is metadata only (path, time, size), as Spark's own file index
-    does on the driver; contents are read by tasks.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(conf)
-    rows = []
-    stack = [s for s in (fs.globStatus(path) or []) if s.isDirectory()]
-    while stack:
-        d = stack.pop()
-        for s in fs.listStatus(d.getPath()):
-            if s.isDirectory():
-                if recursive:
-                    stack.append(s)
-                continue
-            rows.append((s.getPath().toString(),
-                         datetime.fromtimestamp(s.getModificationTime() / 1000, tz=timezone.utc),
-                         s.getLen()))
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
-
-
-def _hidden(path_col):
-    name = F.substring_index(path_col, "/", -1)
-    return name.startswith("_") | name.startswith(".")
-
-
-def read_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """``path, modification_time, length, content`` for every listed file.
-
-    Ordinary files are read by the binary file source (JVM-side, split across
-    tasks); empty files need no read; names that source skips are read by a
-    small task-side reader.
-    """
-    plain = listing.where((F.col("length") > 0) & ~_hidden(F.col("path")))
-    plain_paths = [r.path for r in plain.select("path").toLocalIterator()]
-    parts = []
-    if plain_paths:
-        bf = spark.read.format("binaryFile").load(plain_paths).select("path", "content")
-        parts.append(plain.join(bf, "path"))
-    empty = listing.where(F.col("length") == 0).withColumn("content", F.lit(b"").cast("binary"))
-    parts.append(empty)
-    hidden = listing.where((F.col("length") > 0) & _hidden(F.col("path")))
-    parts.append(hidden.withColumn("content", _read_bytes(F.col("path"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from changeflow.session import run_folder
+from changeflow.sinks.files import write_and_read
+
+ENTRIES = "path string, folder boolean, modification_time timestamp, length bigint"
+
+
+def _locate(path: str) -> tuple:
+    """File system of ``path``, its name there, and what stands before such names in full paths."""
+    from pyarrow import fs
+    url = urlparse(path)
+    if url.scheme in ("", "file"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/"), "file:"
+    system, name = fs.FileSystem.from_uri(path)
+    return system, name, path.removesuffix(name)
+
+
+def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs
+    for batch in batches:
+        for path in batch["path"]:
+            system, name, before = _locate(path)
+            found = system.get_file_info(fs.FileSelector(name))
+            yield pd.DataFrame({
+                "path": [before + f.path for f in found],
+                "folder": [f.type == fs.FileType.Directory for f in found],
+                "modification_time": pd.to_datetime([f.mtime_ns for f in found], utc=True).as_unit("us"),
+                "length": pd.array([f.size for f in found], dtype="Int64")})
+
+
+def list_files(spark: SparkSession, root: str, depth: int | None = None) -> DataFrame:
+    """``path, modification_time, length`` of the files exactly ``depth`` folders below ``root``, or at any depth."""
+    run, level = run_folder(spark, "listing"), 0
+    folders = spark.createDataFrame([(root.rstrip("/"),)], "path string")
+    while True:
+        found = write_and_read(spark, folders.mapInPandas(_entries, ENTRIES), f"{run}/level={level}")
+        folders = found.where("folder").select("path")
+        if level == depth or folders.isEmpty():
+            break
+        folders, level = folders.repartition("path"), level + 1
+    files = spark.read.schema(ENTRIES + ", level int").parquet(run).where("not folder")
+    if depth is not None:
+        files = files.where(F.col("level") == depth)
+    return files.select("path", "modification_time", "length")
 
 
 def _read_one(path: str) -> bytes:
-    from urllib.parse import urlparse
-
-    from pyarrow import fs as pafs
-    u = urlparse(path)
-    if u.scheme in ("", "file"):
-        filesystem, local = pafs.LocalFileSystem(), u.path
-    else:
-        filesystem, local = pafs.FileSystem.from_uri(path)
-    with filesystem.open_input_stream(local) as f:
+    system, name, _ = _locate(path)
+    with system.open_input_stream(name, compression=None) as f:
         return f.read()
 
 
-def _read_paths(paths: pd.Series) -> pd.Series:
-    return paths.map(_read_one)
-
+def read_files(listing: DataFrame) -> DataFrame:
+    """``path, modification_time, length, content`` of every listed file, read by tasks."""
+    @F.pandas_udf(BinaryType())
+    def content(paths: pd.Series) -> pd.Series:
+        return paths.map(_read_one)
 
-def _read_bytes(path_col):
-    return F.pandas_udf(_read_paths, BinaryType())(path_col)
+    return listing.repartition("path").withColumn("content", content("path"))
 
 
 def decode_utf8(content) -> F.Column:
