@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.images import USER_INFO_COLUMNS, image_map
 from changeflow.operators import changes as ch
+from changeflow.operators.ordered import latest_as_of
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
 from changeflow.sources.changefeed import read_binlog, read_snapshot, snapshot_position
@@ -213,36 +214,32 @@ def deleted_recreated(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow primary-key changes from each former id to the id it finally carries.
 
-    Each round extends every open chain by its next edge (the earliest edge out
-    of the current id with a larger seq) with one distributed join; rounds stop
-    when no chain grows. The number of rounds is the longest chain.
+    Each change of an id is linked once to the next change of the id it led to.
+    Every round then doubles the length of the links, so the number of rounds
+    grows with the logarithm of the longest chain.
     """
     ev = user_info_events(spark, data_dir).where(F.col("op") == "u")
     edges = ev.where(F.col("before.id").isNotNull() & F.col("after.id").isNotNull()
                      & (F.col("before.id") != F.col("after.id"))).select(
-        F.col("before.id").alias("src"), F.col("after.id").alias("dst"), "seq")
+        F.col("before.id").alias("src"), F.col("after.id").alias("dst"), "seq", (-F.col("seq")).alias("at"))
     path = run_folder(spark, "rename_edges")
     edges = write_and_read(spark, edges, path)
-    first = edges.groupBy("src").agg(F.min_by(F.struct("dst", "seq"), F.col("seq")).alias("e"))
-    state = first.select(F.col("src").alias("old_id"), F.col("e.dst").alias("cur"),
-                         F.col("e.seq").alias("last_seq"), F.lit(1).alias("hops"), F.lit(True).alias("open"))
+    # Read backwards, the latest change not after an edge is the next one.
+    onward = edges.select(F.col("src").alias("dst"), "at", F.struct("at", "seq").alias("fact"))
+    linked = latest_as_of(edges, onward, "dst", "at", ch.seq_bucket, "onward")
+    state = write_and_read(spark, linked.select("src", "seq", F.col("seq").alias("last_seq"), F.lit(1).alias("hops"),
+                                                F.col("onward.seq").alias("next")), f"{path}-0")
     rounds = 0
-    while True:
+    while not state.where("next is not null").isEmpty():
         rounds += 1
-        step = state.where("open").alias("s").join(
-            edges.alias("e"), (F.col("s.cur") == F.col("e.src")) & (F.col("e.seq") > F.col("s.last_seq")))
-        nxt = step.groupBy("s.old_id").agg(F.min_by(F.struct("e.dst", "e.seq"), F.col("e.seq")).alias("n"))
-        joined = state.join(nxt, "old_id", "left")
-        state = joined.select(
-            "old_id",
-            F.coalesce(F.col("n.dst"), F.col("cur")).alias("cur"),
-            F.coalesce(F.col("n.seq"), F.col("last_seq")).alias("last_seq"),
-            (F.col("hops") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("hops"),
-            F.col("n").isNotNull().alias("open"))
-        state = write_and_read(spark, state, f"{path}-round{rounds}")
-        if state.where("open").limit(1).count() == 0:
-            break
-    return state.select("old_id", F.col("cur").alias("final_id"), F.col("hops").cast("int"), "last_seq")
+        farther = state.select(F.col("seq").alias("next"), F.col("last_seq").alias("far_seq"), F.col("hops").alias("far_hops"),
+                               F.col("next").alias("far_next"))
+        grown = state.join(farther, "next").select("src", "seq", F.col("far_seq").alias("last_seq"),
+                                                   (F.col("hops") + F.col("far_hops")).alias("hops"), F.col("far_next").alias("next"))
+        state = write_and_read(spark, grown.unionByName(state.where("next is null")), f"{path}-{rounds}")
+    chains = state.groupBy("src").agg(F.min_by(F.struct("last_seq", "hops"), "seq").alias("c")).select(F.col("src").alias("old_id"), "c.*")
+    ends = edges.select(F.col("seq").alias("last_seq"), F.col("dst").alias("final_id"))
+    return chains.join(ends, "last_seq").select("old_id", "final_id", "hops", "last_seq")
 
 
 def level_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

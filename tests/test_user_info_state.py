@@ -1,3 +1,7 @@
+import json
+from datetime import datetime
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from changeflow.functions.images import USER_INFO_COLUMNS
@@ -56,3 +60,20 @@ def test_history_versions_chain(spark, sf0001):
     assert h.where(F.col("valid_to_seq") <= F.col("valid_from_seq")).count() == 0
     state_ids = user_info.current_state(spark, sf0001).select("id")
     assert sorted(r.id for r in cur.collect()) == sorted(r.id for r in state_ids.collect())
+
+
+def test_rename_chains_equal_following_every_edge(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    edges = [(int(a), int(b), seq) for seq, (a, b) in enumerate(draw.integers(0, 25, (60, 2)), 1) if a != b]
+    edges += [(100 + i, 101 + i, 1000 + i) for i in range(20)]
+    image = lambda i: json.dumps({"id": str(i)})
+    spark.createDataFrame([(s, "mysql.shopdb.user_info", "u", s, image(a), image(b), datetime(2026, 3, 1)) for a, b, s in edges],
+                          "seq long, topic string, op string, ts_ms long, before string, after string, arrived_at timestamp"
+                          ).write.parquet(f"{tmp_path}/binlog_events.parquet")
+    want = set()
+    for start in {a for a, _, _ in edges}:
+        here, last, hops = start, 0, 0
+        while later := [(s, b) for a, b, s in edges if a == here and s > last]:
+            (last, here), hops = min(later), hops + 1
+        want.add((str(start), str(here), hops, last))
+    assert {tuple(r) for r in user_info.key_rename_chains(spark, str(tmp_path)).collect()} == want
