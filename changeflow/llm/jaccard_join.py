@@ -10,7 +10,8 @@ Two documents link when the Jaccard similarity of their sets reaches the thresho
 3. Inside a family, an index lists for each shingle the sets that hold it, ordered by set size. A set's overlaps with
    all others are derived from those of the set before it, which is much alike: only lists of shingles in which the
    two differ are read, and only their stretch of admissible sizes. Families too large for a task are cut into
-   tiles, and each pair of tiles is a task. Only links that join two groups leave a task.
+   tiles, and each pair of tiles is a task. A task returns each set's number of links, and of the links themselves
+   only those that join two groups.
 """
 
 from __future__ import annotations
@@ -103,9 +104,10 @@ def overlaps(index: tuple, tokens: np.ndarray, before: np.ndarray, counts: np.nd
     return counts + held(new) - held(gone)
 
 
-def links_in(sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between ``sets`` that join two groups. Sets marked ``left`` are indexed; all others are held against
-    them, or the marked ones against each other if no others are there."""
+def links_in(sets: list[np.ndarray], copies: np.ndarray, left: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between ``sets`` that join two groups, and how many documents each set links with, given the ``copies`` of
+    every set. Sets marked ``left`` are indexed; all others are held against them, or the marked ones against each
+    other if no others are there."""
     size = np.array([len(s) for s in sets])
     indexed = np.flatnonzero(left)
     indexed = indexed[np.argsort(size[indexed], kind="stable")]
@@ -117,21 +119,26 @@ def links_in(sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tup
     flat, members = flat[order], members[order]
     starts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
     index = flat[starts], np.append(starts, len(flat)), members
-    forest, found, sizes = Forest(len(sets)), [], size[indexed]
+    forest, found, sizes, links = Forest(len(sets)), [], size[indexed], np.zeros(len(sets), np.int64)
     before, counts = flat[:0], np.zeros(len(indexed), np.int64)
     for p in probes.tolist():
         counts = overlaps(index, sets[p], before, counts)
         before, n = sets[p], size[p]
         low, high = np.searchsorted(sizes, [-(-n * percent // 100), n * 100 // percent + 1])
         shared = counts[low:high]
-        hits = np.flatnonzero(100 * shared >= percent * (n + sizes[low:high] - shared)) + low
-        found += [(p, q) for q in indexed[hits].tolist() if forest.join(p, q)]
-    return found
+        hits = indexed[np.flatnonzero(100 * shared >= percent * (n + sizes[low:high] - shared)) + low]
+        hits = hits[hits != p]
+        links[p] += copies[hits].sum()
+        if not left[p]:  # marked sets meet each other from both sides
+            links[hits] += copies[p]
+        found += [(p, q) for q in hits.tolist() if forest.join(p, q)]
+    return found, links
 
 
 def family_links(spark: SparkSession, texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets of each family, by fingerprint. ``families`` has, for each set, the id of a row with it,
-    the fingerprint ``one``, n_shingles and family."""
+    """Links (a, b) that join the sets of each family, by fingerprint, and rows without b that add up to each set's
+    number of ``links``. ``families`` has, for each set, the id of a row with it, the fingerprint ``one``, copies,
+    n_shingles and family."""
     total = families.groupBy("family").agg(F.sum("n_shingles").alias("held"))
     groups = int(total.agg(F.sum("held")).first()[0] or 0) // TILE_SHINGLES + 1
     groups = max(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -143,30 +150,35 @@ def family_links(spark: SparkSession, texts: DataFrame, families: DataFrame, per
     ).otherwise(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.struct(
         F.col("family").alias("task"), F.least("tile", other).alias("i"), F.greatest("tile", other).alias("j"))))
     placed = (families.join(total, "family").withColumn("tiles", tiles).withColumn("tile", tile)
-              .select("id", "one", "tile", F.explode(pairs).alias("at")).select("id", "one", "tile", "at.*"))
+              .select("id", "one", "copies", "tile", F.explode(pairs).alias("at")).select("id", "one", "copies", "tile", "at.*"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         tokens, at = shingle_sets(table.column("text"))
-        same = _fingerprints(tokens, at)[0] == table.column("one").to_numpy()  # a repeated id may have other texts
-        rows = np.flatnonzero(same & (np.diff(at) > 0))
-        sets, tile, i = table.column("one").to_numpy()[rows], table.column("tile").to_numpy()[rows], table.column("i")[0].as_py()
-        left = (tile == i) | (i < 0)
-        found = links_in([tokens[at[r]:at[r + 1]] for r in rows], left, percent) if left.any() else []
+        one, copies, tile = (table.column(c).to_numpy() for c in ("one", "copies", "tile"))
+        rows = np.flatnonzero((_fingerprints(tokens, at)[0] == one) & (np.diff(at) > 0))  # a repeated id may have other texts
+        rows = rows[np.unique(one[rows], return_index=True)[1]]  # or the same text again
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        left = (tile[rows] == i) | (i < 0)
+        found, links = [], np.zeros(len(rows), np.int64)
+        if left.any() and (i == j or not left.all()):
+            found, links = links_in([tokens[at[r]:at[r + 1]] for r in rows], copies[rows], left, percent)
         a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": sets[a], "b": sets[b]})
+        sets, own = one[rows], np.flatnonzero(links)
+        return pa.table({"a": np.concatenate([sets[own], sets[a]]), "b": pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(sets[b])]),
+                         "links": np.append(links[own], np.zeros(len(a), np.int64))})
 
     # Most texts are in no family. A set of short hashes, bounded in size, keeps nearly all of these out of the shuffle.
     short = F.pmod(F.xxhash64("id"), F.lit(SHORT_HASHES))
     wanted = F.broadcast(families.select(short.alias("short")).distinct())
     texts = texts.join(wanted, short == F.col("short"), "left_semi")
-    return texts.join(placed.hint("merge"), "id").groupBy("task", "i", "j").applyInArrow(compare, "a long, b long")
+    return texts.join(placed.hint("merge"), "id").groupBy("task", "i", "j").applyInArrow(compare, "a long, b long, links long")
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
-    ``set_id`` (equal for equal sets).
+    """One row per row of ``docs``: its id, ``n_shingles``, ``n_links`` (other rows it links with), ``component_id`` (the
+    smallest id reachable by links) and ``set_id`` (equal for equal sets).
 
     Null and empty texts have no shingles and link with nothing. Rows without an id are returned with a null
     component and link with nothing. Other columns aren't read. Rows that repeat an id are judged each by its text.
@@ -177,21 +189,25 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         _signatures, "id long, n_shingles long, one long, two long, bands array<long>"), f"{folder}/signatures")
     linkable = signed.where("id is not null and n_shingles > 0")
     classes = write_and_read(spark, linkable.groupBy("one", "two").agg(
-        F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "id").alias("bands")),
+        F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "id").alias("bands")),
         f"{folder}/classes")
     keys = classes.select("one", F.explode("bands").alias("key"))
     stars = write_and_read(spark, keys.groupBy("key").agg(F.min("one").alias("b"), F.count("*").alias("n"))
                            .where("n > 1").select("key", "b"), f"{folder}/stars")
     family = components(spark, keys.join(stars.hint("merge"), "key").where("one <> b").select(F.col("one").alias("a"), "b"))
     families = write_and_read(spark, classes.join(family, F.col("one") == F.col("node")).select(
-        F.col("rep").alias("id"), "one", "n_shingles", F.col("component").alias("family")), f"{folder}/families")
-    links = family_links(spark, texts, families, percent)
-    groups = write_and_read(spark, name_groups(spark, classes.select("one", "two", "rep"), links, "one", "rep", folder)
-                            .select("one", "two", "component_id"), f"{folder}/groups")
+        F.col("rep").alias("id"), "one", "copies", "n_shingles", F.col("component").alias("family")), f"{folder}/families")
+    found = write_and_read(spark, family_links(spark, texts, families, percent), f"{folder}/links")
+    counts = found.groupBy(F.col("a").alias("one")).agg(F.sum("links").alias("links"))
+    named = name_groups(spark, classes.select("one", "two", "rep", "copies").join(counts, "one", "left"),
+                        found.where("b is not null").select("a", "b"), "one", "rep", folder)
+    groups = write_and_read(spark, named.select("one", "two", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"),
+                            f"{folder}/groups")
     copies = (signed.where("id is not null").select("id", "n_shingles", "one", "two").join(groups, ["one", "two"], "left")
-              .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-                      .alias("component_id"), F.col("one").alias("set_id")))
-    unnamed = signed.where("id is null").select("id", "n_shingles", F.lit(None).cast("long").alias("component_id"), F.col("one").alias("set_id"))
+              .select("id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("n_shingles") > 0, F.col("component_id"))
+                      .otherwise(F.col("id")).alias("component_id"), F.col("one").alias("set_id")))
+    unnamed = signed.where("id is null").select("id", "n_shingles", F.lit(0).cast("long").alias("n_links"),
+                                                F.lit(None).cast("long").alias("component_id"), F.col("one").alias("set_id"))
     return copies.unionByName(unnamed).withColumnRenamed("id", id_col)
 
 

@@ -57,12 +57,24 @@ def test_similar_groups_equal_all_pairs(spark):
 
 def test_a_family_cut_into_tiles_gives_the_same_groups(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(text_rows())), "doc_id long, text string")
-    rows = lambda: sorted((r.doc_id, r.component_id) for r in jaccard_join.similar_groups(spark, docs).collect())
+    rows = lambda: sorted((r.doc_id, r.n_links, r.component_id) for r in jaccard_join.similar_groups(spark, docs).collect())
     whole = rows()
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 90)
     assert rows() == whole
 
 
+@pytest.mark.parametrize("tile", [90, 400_000])
+def test_every_link_of_a_document_counts(spark, monkeypatch, tile):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", tile)
+    texts = text_rows()
+    rows = [*enumerate(texts), (0, texts[0]), (1, texts[30])]
+    got = sorted((r.doc_id, r.n_links) for r in jaccard_join.similar_groups(
+        spark, spark.createDataFrame([*rows, (None, texts[0])], "doc_id long, text string")).where("doc_id is not null").collect())
+    sets = [shingles(t) for _, t in rows]
+    near = [sum(bool(s and o) and 100 * len(s & o) >= 80 * len(s | o) for o in sets) - bool(s) for s in sets]
+    assert max(near) > 3 and got == sorted((i, n) for (i, _), n in zip(rows, near))
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(40))
     rows = [(1, long), (2, long + " end"), (2, "quite another text of some words"), (1, long), (None, long), (None, long), (3, None), (4, "")]
