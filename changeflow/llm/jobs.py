@@ -30,6 +30,10 @@ def piece_model(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     return url_rules.judge_urls(spark, read_table(spark, data_dir, "pages"), URL_RULES)
@@ -71,8 +75,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the limit."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.token_counts(spark, read_table(spark, data_dir, "documents"), path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    counts = token_counts.token_counts(spark, read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a training run that levels the sources: its pass and its place in the run."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return source_mixing.mix_sources(spark, docs).select("doc_id", "source", F.col("_pass").alias("pass"), F.col("_place").alias("place"))
+    return source_mixing.mix_sources(spark, docs, tokenizer_file()).select("doc_id", "source", F.col("_pass").alias("pass"), F.col("_place").alias("place"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

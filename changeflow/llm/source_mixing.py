@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.token_counts import token_counts
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
 
@@ -23,12 +24,6 @@ BLOCK_ROWS = 1000
 BISECTIONS = 24
 
 
-def word_count(text: str) -> Column:
-    """Number of words, taken as one more than the number of spaces; none for null and empty texts."""
-    c = F.coalesce(F.col(text), F.lit(""))
-    return F.when(c == "", 0).otherwise(F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit(""))) + 1).cast("long")
-
-
 def _uniform(*what: Column) -> Column:
     return F.pmod(F.xxhash64(*what), F.lit(1 << 40)) / float(1 << 40)
 
@@ -65,21 +60,23 @@ def find_exponent(totals: DataFrame, most_repeats: float | None, entropy: float
     return high
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, most_repeats: float | None = 1.5, entropy: float | None = None,
-                budget: int | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, tokenizer_file: str, most_repeats: float | None = 1.5,
+                entropy: float | None = None, budget: int | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Rows of ``docs``, each as often as its source's weight asks for, with ``_pass`` (from 0) and ``_place``.
 
-    Sorting by ``_place`` (0 to 1) spreads every source evenly over the run. ``budget`` is the number of words to
-    give out; without it, the smallest at which every source is used whole at least once, so that no document is
-    lost. Null sources are one source. Documents without words weigh nothing and come once a pass.
+    Sorting by ``_place`` (0 to 1) spreads every source evenly over the run. ``budget`` is the number of tokens to
+    give out, as the tokenizer in ``tokenizer_file`` counts them; without it, the smallest at which every source is used
+    whole at least once, so that no document is lost. Null sources are one source. Empty documents weigh nothing and
+    come once a pass.
     """
     folder = run_folder(spark, "mixing")
     source, row = F.xxhash64(F.col(source_col), F.lit("source")), F.xxhash64(F.col(id_col), F.col(text_col))
-    sizes = write_and_read(spark, docs.select(source.alias("_source"), row.alias("_row"), word_count(text_col).alias("words")), f"{folder}/sizes")
+    keyed = docs.select(F.struct(source.alias("_source"), row.alias("_row")).alias("at"), F.col(text_col).alias("text"))
+    sizes = write_and_read(spark, token_counts(spark, keyed, tokenizer_file, "at").select("at.*", F.col("n_tokens").alias("tokens")), f"{folder}/sizes")
     blocks = sizes.count() // BLOCK_ROWS + 1
     block = F.pmod("_row", F.lit(blocks)).alias("_block")
-    by_block = write_and_read(spark, sizes.groupBy("_source", block).agg(F.sum("words").alias("words")), f"{folder}/blocks")
-    totals = by_block.groupBy("_source").agg(F.sum("words").alias("total")).where("total > 0")
+    by_block = write_and_read(spark, sizes.groupBy("_source", block).agg(F.sum("tokens").alias("tokens")), f"{folder}/blocks")
+    totals = by_block.groupBy("_source").agg(F.sum("tokens").alias("total")).where("total > 0")
     whole = totals.agg(F.sum("total")).first()[0] or 1
     totals = write_and_read(spark, totals.withColumn("share", F.col("total") / whole), f"{folder}/totals")
     power = find_exponent(totals, most_repeats if entropy is None else None, entropy)
@@ -90,14 +87,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, most_repeats: float | None
     plan = by_block.join(totals.select("_source", "total", epochs.alias("epochs")), "_source", "left").fillna({"total": 0, "epochs": 1.0})
     last = F.floor("epochs")
     order = Window.partitionBy("_source").orderBy(F.xxhash64("_block", last), "_block")
-    plan = (plan.withColumn("before", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
+    plan = (plan.withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
             .withColumn("left", (F.col("epochs") - last) * F.col("total") - F.col("before"))
-            .select("_source", "_block", "epochs", "left", F.col("words").alias("held")))
+            .select("_source", "_block", "epochs", "left", F.col("tokens").alias("held")))
     plan = write_and_read(spark, plan, f"{folder}/plan")
     # Of the block that crosses the budget, documents come in their order until the rest is used.
     within = Window.partitionBy("_source", "_block").orderBy("turn", "_row").rowsBetween(Window.unboundedPreceding, 0)
     cut = (sizes.select("*", block).join(plan.where("left > 0 and left < held"), ["_source", "_block"])
-           .withColumn("turn", _uniform(F.col("_row"), last)).withColumn("used", F.sum("words").over(within) - F.col("words"))
+           .withColumn("turn", _uniform(F.col("_row"), last)).withColumn("used", F.sum("tokens").over(within) - F.col("tokens"))
            .where(F.col("used") < F.col("left")).groupBy("_source", "_block").agg(F.max("turn").alias("cut")))
     plan = write_and_read(spark, plan.join(cut, ["_source", "_block"], "left").select("_source", "_block", "epochs", F.when(
         F.col("left") <= 0, -1.0).when(F.col("left") >= F.col("held"), 1.0).otherwise(F.coalesce("cut", F.lit(-1.0))).alias("cut")), f"{folder}/cuts")

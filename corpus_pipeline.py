@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.llm import jaccard_join, quality, segmentation, source_mixing, toxicity
-from changeflow.llm.jobs import SAMPLES, learned_from, piece_model
+from changeflow.llm.jobs import SAMPLES, learned_from, piece_model, tokenizer_file
 from changeflow.llm.labelled import labelled_texts, scorer
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of smaller sources more often, in the order of the run."""
-    mixed = source_mixing.mix_sources(spark, docs)
+    mixed = source_mixing.mix_sources(spark, docs, tokenizer_file())
     return mixed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 

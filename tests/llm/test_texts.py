@@ -91,7 +91,7 @@ def mixing_docs(spark):
 
 def test_mixing_keeps_every_document_and_limits_repeats(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "BLOCK_ROWS", 50)
-    got = source_mixing.mix_sources(spark, mixing_docs(spark), most_repeats=1.5).toPandas()
+    got = source_mixing.mix_sources(spark, mixing_docs(spark), jobs.tokenizer_file(), most_repeats=1.5).toPandas()
     assert got["doc_id"].nunique() == 4002 and got["_place"].between(0, 1).all()
     got["words"] = got["text"].fillna("").str.split().str.len()
     first = got[got["_pass"] == 0].groupby("source", dropna=False)["words"].sum()
@@ -103,11 +103,18 @@ def test_mixing_keeps_every_document_and_limits_repeats(spark, monkeypatch):
 
 def test_mixing_to_equal_weights_within_a_budget(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "BLOCK_ROWS", 50)
-    got = source_mixing.mix_sources(spark, mixing_docs(spark), most_repeats=None, entropy=1.0, budget=6000).toPandas()
+    got = source_mixing.mix_sources(spark, mixing_docs(spark), jobs.tokenizer_file(), most_repeats=None, entropy=1.0, budget=6000).toPandas()
     words = got["text"].fillna("").str.split().str.len().groupby(got["source"].fillna("null")).sum()
     assert all(words[s] == pytest.approx(2000, abs=10) for s in ("large", "small", "null"))
 
 
+def test_mixing_weighs_texts_without_spaces_by_their_tokens(spark):
+    rows = [(i, (" " if i % 2 else "\n").join(["w"] * 20), "words" if i % 2 else "lines") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    uses = source_mixing.mix_sources(spark, docs, jobs.tokenizer_file()).toPandas().groupby("source").size()
+    assert uses["lines"] == 300 and uses["words"] == pytest.approx(450, abs=2)
+
+
 def auc(scores, labels):
     rank = np.argsort(np.argsort(scores)) + 1
     n = labels.sum()
