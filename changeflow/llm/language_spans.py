@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.text import LOWER, bounded_sample, text_slices, word_starts
+from changeflow.llm.text import LOWER, sample_of_each, text_slices, word_starts
 
 MOST_TEXTS = 4000
 TRIPLE_BITS = 16
@@ -137,11 +137,13 @@ def predict_languages(spark: SparkSession, docs: DataFrame, learn: F.Column, id_
                       lang_col: str = "lang", most: int = MOST_TEXTS) -> DataFrame:
     """Id, ``lang_pred``, ``score`` (share of the words) and ``spans`` of every row of ``docs``.
 
-    The model is fitted to at most about ``most`` rows for which ``learn`` holds and text and language aren't null.
+    The model is fitted to at most about ``most`` rows for which ``learn`` holds and text and language aren't null,
+    among them rows of every language.
     ``und`` is returned for null texts, texts without letters, and all texts if there is nothing to learn from.
     """
     known = docs.where(learn & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sample = bounded_sample(known.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), "_id", most)
+    known = known.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = sample_of_each(spark, known, "_id", "lang", most)
     model = spark.sparkContext.broadcast(fit(sample.select("text", "lang").toArrow()))
     kind = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, first_word: int, words: int>>>"
     arrow = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct(

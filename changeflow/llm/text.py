@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
@@ -110,3 +110,23 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
         return rows
     steps = 1 << 30
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(steps)) < int(steps * most / total))
+
+
+def sample_of_each(spark: SparkSession, rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key`` alike in every run; all rows if there are no more.
+
+    Half of them are shared out equally among the groups, so that a rare group keeps its rows however large the table
+    is. What is left, with the shares that small groups can't fill, is drawn evenly over the other rows. Every group
+    keeps at least one row. What is broadcast has one row for each group.
+    """
+    steps = 1 << 30
+    turn = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(steps))
+    groups = rows.groupBy(group).agg(F.count("*"), F.min(turn)).collect()
+    total = sum(n for _, n, _ in groups)
+    if total <= most:
+        return rows
+    shares = [min(n, most / 2 / len(groups)) for _, n, _ in groups]
+    rest = (most - sum(shares)) / (total - sum(shares))
+    limits = [(name, max(first, int(steps * (share + (n - share) * rest) / n))) for (name, n, first), share in zip(groups, shares)]
+    limits = spark.createDataFrame(limits, f"{group} {rows.schema[group].dataType.simpleString()}, _limit long")
+    return rows.join(F.broadcast(limits), group).where(turn <= F.col("_limit")).select(rows.columns)

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from changeflow.llm import jobs, language_spans, quality, segmentation, source_mixing, token_counts, toxicity, url_rules
+from changeflow.llm import jobs, language_spans, quality, segmentation, source_mixing, text, token_counts, toxicity, url_rules
 from changeflow.llm.labelled import labelled_texts, scorer
 
 ODD_TEXTS = ["", None, " ", "a", "  two  spaces \n\n and\tlines \n", "don't STOP 123 it's", "日本語のテキスト 한국어", "x<|endoftext|>y", "é à  z　", "a\r\nb \x1c c\x85d",
@@ -150,6 +151,17 @@ def test_languages_of_held_out_and_mixed_texts(spark, sf001):
     assert np.mean([a == b for a, b in held]) > 0.95
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "the cat and the dog sat on the mat", "en") for i in range(6000)]
+    rows += [(i, "kissa ja koira istuivat matolla yhdessä", "fi") for i in range(6000, 6004)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_spans.predict_languages(spark, docs, F.lit(True), most=200)
+    assert {(r.lang, r.lang_pred) for r in found.join(docs, "doc_id").select("lang", "lang_pred").distinct().collect()} == {("en", "en"), ("fi", "fi")}
+    known = docs.withColumnRenamed("doc_id", "_id")
+    assert text.bounded_sample(known, "_id", 200).where("lang = 'fi'").count() == 0
+    assert 150 < text.sample_of_each(spark, known, "_id", "lang", 200).count() < 250
+
+
 def test_viterbi_equals_all_labelings():
     from itertools import product
 
