@@ -108,8 +108,10 @@ def near_duplicates(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
     # One row for each few thousand vectors. Unit vectors this far apart on one axis can't reach the cosine.
     ranges = tiled.groupBy("tile").agg(F.min("first").alias("low"), F.max("first").alias("high")).orderBy("tile").toPandas()
     reach = np.searchsorted(ranges["low"], ranges["high"] + np.sqrt(max(0.0, 2 - 2 * least)) + SLACK, "right") - 1
-    pairs = [(int(t), i, j) for i in range(len(ranges)) for j in range(i, reach[i] + 1) for t in {i, j}]
-    partners = spark.createDataFrame(pairs, "tile long, i int, j int")
+    # Pairs of tiles can be very many, so tasks list them.
+    partners = (spark.createDataFrame(list(enumerate(reach.tolist())), "i long, reach long")
+                .select("i", F.explode(F.sequence("i", "reach")).alias("j"))
+                .select(F.explode(F.array_distinct(F.array("i", "j"))).alias("tile"), "i", "j"))
 
     def compare(table: pa.Table) -> pa.Table:
         i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()

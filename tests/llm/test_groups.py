@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import embedding_dedup, graph, hamming_search, jaccard_join
@@ -109,6 +110,14 @@ def test_near_vectors_equal_all_pairs(spark, vectors, monkeypatch):
     assert got == {i: (int(n[i]) if i < 206 else 0, low[i], low[i] == i) for i in range(len(vectors))}
 
 
+def test_pairs_of_tiles_are_not_listed_by_the_driver(spark, vectors, monkeypatch):
+    rows, made, create = spark.createDataFrame(vectors, "vec_id long, embedding array<float>, rep int"), [], SparkSession.createDataFrame
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 16)
+    monkeypatch.setattr(SparkSession, "createDataFrame", lambda self, data, *a, **k: made.append(len(data)) or create(self, data, *a, **k))
+    embedding_dedup.near_duplicates(spark, rows)
+    assert made and max(made) <= len(vectors) / 16 + 1
+
+
 def test_nearest_codes_equal_a_full_scan(spark, vectors):
     codes = hamming_search.sign_codes(spark.createDataFrame(vectors, "vec_id long, embedding array<float>, code int"), "vec_id", "embedding")
     assert codes.count() == 206
