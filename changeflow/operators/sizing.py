@@ -10,16 +10,18 @@ from changeflow.sinks.files import write_and_read
 
 
 def global_row_number(spark: SparkSession, df: DataFrame, order: list[str], out: str,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Number rows 1..N in ``order`` without sending all rows to one task.
 
+    With ``keep`` only these columns are returned; others are dropped once the rows are in order.
+
     Rows are range-partitioned and sorted, written once (so recomputation
     cannot reshuffle them), then each partition adds the row counts of the
     partitions before it: only one count per partition reaches a broadcast.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_ = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                 .withColumn("_cf_mid", F.monotonically_increasing_id()))
+                 .select(*(keep or df.columns), F.monotonically_increasing_id().alias("_cf_mid")))
     fixed = write_and_read(spark, sorted_, run_folder(spark, "numbered"))
     fixed = fixed.withColumn("_cf_pid", F.shiftright("_cf_mid", 33)) \
                  .withColumn("_cf_pos", F.col("_cf_mid").bitwiseAND(F.lit((1 << 33) - 1)))
