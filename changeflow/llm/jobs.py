@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import (embedding_dedup, hamming_search, jaccard_join, language_spans, quality, segmentation, source_mixing,
-                            token_counts, toxicity, url_rules)
+from changeflow.llm import (embedding_dedup, hamming_search, jaccard_join, language_spans, packing, quality, segmentation,
+                            source_mixing, token_counts, toxicity, url_rules)
 from changeflow.llm.labelled import labelled_texts, scorer
 from changeflow.llm.text import crc_fold
 from changeflow.sources.tables import read_table
@@ -30,8 +30,8 @@ def piece_model(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return embedding_dedup.near_duplicates(spark, read_table(spark, data_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its token ids."""
+    pieces = packing.token_pieces(spark, read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
+    pieces = pieces.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(spark, pieces)
