@@ -52,11 +52,11 @@ class WordEncoder:
 
 #: A word that :class:`WordEncoder` takes, up to its end.
 PLAIN = re.compile(f" ?[{LETTERS}]++(?![^\\x00-\\x7f])")
-_GAP = re.compile(f"[{BLANK}]")
+_GAP = re.compile(f"(?<=[^{BLANK}])[{BLANK}]")
 
 
 def windows(text: str, most: int = 1 << 20) -> Iterator[str]:
-    """``text`` in parts of about ``most`` characters that end before white space, so that no word is cut."""
+    """``text`` in parts of about ``most`` characters that end before white space, so that no word and no gap is cut."""
     at = 0
     while at < len(text):
         gap = _GAP.search(text, at + most) if len(text) - at > most else None

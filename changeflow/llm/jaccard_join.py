@@ -220,14 +220,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, id_col: str = "
     groups = groups.where(F.col(id_col).isNotNull())
     several = groups.groupBy(id_col).count().where("count > 1").select(id_col)
     copies = groups.join(several, id_col, "left_anti").where(F.col(id_col) != F.col("component_id")).select(id_col)
-    kept = docs.join(copies.unionByName(several), id_col, "left_anti").select(docs.columns)
+    judged = write_and_read(spark, copies.unionByName(several).select(F.col(id_col).alias("id")), run_folder(spark, "similar-ids"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    # Most texts are no copies. A set of short hashes, bounded in size, lets nearly all of these pass without a shuffle.
+    short = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(SHORT_HASHES))
+    marked = F.broadcast(judged.select(short.alias("short")).distinct())
+    kept = rows.join(marked, short == F.col("short"), "left_anti").unionByName(
+        rows.join(marked, short == F.col("short"), "left_semi").join(judged.hint("merge"), "id", "left_anti"))
 
     @F.arrow_udf("long")
     def set_id(texts: pa.Array) -> pa.Array:
         return pa.array(_fingerprints(*shingle_sets(texts))[0])
 
     # An id that several rows share tells too little: these few rows are matched by their sets as well.
-    heads = groups.join(several, id_col).where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id"), "set_id").distinct()
-    repeated = docs.join(several, id_col, "left_semi").withColumn("_set", set_id(text_col))
-    repeated = repeated.join(heads, (F.col(id_col) == F.col("_id")) & (F.col("_set") == F.col("set_id")), "left_semi")
-    return kept.unionByName(repeated.dropDuplicates([id_col, "_set"]).select(docs.columns))
+    heads = groups.join(several, id_col).where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id"), "set_id").distinct()
+    repeated = rows.join(several.select(F.col(id_col).alias("id")), "id", "left_semi").withColumn("set_id", set_id(F.col("row")[text_col]))
+    repeated = repeated.join(heads, ["id", "set_id"], "left_semi").dropDuplicates(["id", "set_id"])
+    return kept.select("row.*").unionByName(repeated.select("row.*"))

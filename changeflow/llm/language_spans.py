@@ -50,17 +50,17 @@ def letter_triples(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def viterbi(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The best language of every word. ``scores`` has a row for each word, ``first`` each text's first word."""
-    n, label = np.diff(first), np.zeros(len(scores), np.int8)
+    n, label = np.diff(first), np.zeros(len(scores), np.int16)
     order = np.argsort(-n, kind="stable")
     start, running = first[:-1][order], np.searchsorted(-n[order], -np.arange(n.max(initial=0)), "left")
-    best, stay = np.zeros(len(scores), np.int8), np.ones(scores.shape, bool)
+    best, stay = np.zeros(len(scores), np.int16), np.ones(scores.shape, bool)
     total = np.zeros((len(n), scores.shape[1]), np.float32)
     for t, k in enumerate(running.tolist()):
         rows, now = start[:k] + t, total[:k]
         top = now.max(1, keepdims=True) - switch
         best[rows], stay[rows] = now.argmax(1), now >= top
         total[:k] = np.maximum(now, top) + scores[rows]
-    current = total.argmax(1).astype(np.int8)
+    current = total.argmax(1).astype(np.int16)
     for t in range(len(running) - 1, -1, -1):
         k = running[t]
         rows, own = start[:k] + t, current[:k]

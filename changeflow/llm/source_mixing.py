@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tokenizer_file: str, most_
     Sorting by ``_place`` (0 to 1) spreads every source evenly over the run. ``budget`` is the number of tokens to
     give out, as the tokenizer in ``tokenizer_file`` counts them; without it, the smallest at which every source is used
     whole at least once, so that no document is lost. Null sources are one source. Empty documents weigh nothing and
-    come once a pass.
+    come once a pass. Columns of ``docs`` named like the two new ones are replaced.
     """
     folder = run_folder(spark, "mixing")
     source, row = F.xxhash64(F.col(source_col), F.lit("source")), F.xxhash64(F.col(id_col), F.col(text_col))
@@ -98,10 +98,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tokenizer_file: str, most_
            .where(F.col("used") < F.col("left")).groupBy("_source", "_block").agg(F.max("turn").alias("cut")))
     plan = write_and_read(spark, plan.join(cut, ["_source", "_block"], "left").select("_source", "_block", "epochs", F.when(
         F.col("left") <= 0, -1.0).when(F.col("left") >= F.col("held"), 1.0).otherwise(F.coalesce("cut", F.lit(-1.0))).alias("cut")), f"{folder}/cuts")
-    dealt = docs.withColumns({"_source": source, "_row": row}).withColumn("_block", F.pmod("_row", F.lit(blocks)))
+    whole = F.struct(*[docs[c] for c in docs.columns if c not in ("_pass", "_place")]).alias("whole")
+    dealt = docs.select(whole, source.alias("_source"), row.alias("_row")).withColumn("_block", F.pmod("_row", F.lit(blocks)))
     passes = last.cast("int") + (_uniform(F.col("_row"), last) <= F.col("cut")).cast("int")
     dealt = dealt.join(plan, ["_source", "_block"]).withColumn("_passes", passes).where("_passes > 0")
     dealt = dealt.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
     spot = (_uniform(F.col("_block"), F.col("_pass")) + _uniform(F.col("_row"), F.col("_pass")) / blocks) / (1 + 1 / blocks)
     part = F.least(F.lit(1.0), F.col("epochs") - F.col("_pass"))
-    return dealt.withColumn("_place", (F.col("_pass") + spot * part) / F.col("epochs")).select(*[docs[c] for c in docs.columns], "_pass", "_place")
+    return dealt.withColumn("_place", (F.col("_pass") + spot * part) / F.col("epochs")).select("whole.*", "_pass", "_place")

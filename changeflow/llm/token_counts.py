@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.bpe import BLANK, PLAIN, WordEncoder, windows
+
 FREQUENT = 1 << 16
 CACHED = 1 << 19
-_BLANK = r"\t-\r \x85\xa0  -     　"
 #: A word with the space before it, or white space that stands alone. No token reaches from one piece to the next.
-PIECE = re.compile(rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]")
+PIECE = re.compile(rf" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
 
 
 class PieceLengths(dict):
@@ -31,7 +32,7 @@ class PieceLengths(dict):
         from tokenizers import Tokenizer
 
         super().__init__(frequent)
-        self.frequent, self.encode = frequent, Tokenizer.from_str(tokenizer).encode
+        self.frequent, self.encode, self.word = frequent, Tokenizer.from_str(tokenizer).encode, WordEncoder(tokenizer)
         special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
 
@@ -39,13 +40,20 @@ class PieceLengths(dict):
         if len(self) > CACHED:
             self.clear()
             self.update(self.frequent)
-        self[piece] = n = len(self.encode(piece, add_special_tokens=False))
+        word = PLAIN.match(piece)
+        if not word:
+            n = len(self.encode(piece, add_special_tokens=False))
+        elif word.end() == len(piece):
+            n = len(self.word(piece))
+        else:  # what follows the letters, such as a comma, is a token of its own
+            n = self[piece[:word.end()]] + self[piece[word.end():]]
+        self[piece] = n
         return n
 
     def count(self, text: str | None) -> int:
         """Tokens of ``text``; each special string in it is one token."""
         parts = self.special.split(text or "") if self.special else [text or ""]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECE.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECE.findall(w))) for part in parts for w in windows(part))
 
 
 #: Of the tokenizer last used; stays while a worker lives.
@@ -62,7 +70,8 @@ def frequent_pieces(texts: DataFrame, most: int = FREQUENT) -> list[str]:
             part = pa.table({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
             part = part.filter(pc.greater(part["n"], 1))
             total = part if total is None else pa.concat_tables([total, part]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
-            total = total.take(pc.select_k_unstable(total, most, [("n", "descending")]))
+            if total.num_rows > most:
+                total = total.take(pc.select_k_unstable(total, most, [("n", "descending")]))
         if total is not None:
             yield from total.combine_chunks().to_batches()
 

@@ -7,6 +7,7 @@ is cut into pieces. ``run`` writes every stage's result to the shared folder and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.llm import jaccard_join, quality, segmentation, source_mixing, toxicity
 from changeflow.llm.jobs import SAMPLES, learned_from, piece_model, tokenizer_file
@@ -37,7 +38,13 @@ def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return segmentation.sample_segmentations(spark, docs, piece_model(), SAMPLES)
+    """Sampled pieces of every use of a document, with its place in the run: sort by ``part`` and ``row``.
+
+    The run's order is that of the rows in the files of ``docs``. A document used again is cut anew.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("int").alias("part")
+    placed = docs.select(F.struct("doc_id", part, F.col("_metadata.row_index").alias("row")).alias("use"), "text")
+    return segmentation.sample_segmentations(spark, placed, piece_model(), SAMPLES, "use").select("use.*", "rank", "pieces", "log_prob", "log_inclusion", "restored")
 
 
 STAGES = [("toxicity", drop_toxic), ("quality", drop_poor), ("near copies", drop_near_copies), ("source mixing", level_sources),
