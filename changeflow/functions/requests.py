@@ -39,4 +39,4 @@ def param(query: Column, name: str) -> Column:
 
 def int32_text(text: Column) -> Column:
     """The text as an int when it is exactly a 32-bit integer (no spaces), else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -32,4 +32,4 @@ def full_match(name: Column, patterns: list[str]) -> Column:
     if not patterns:
         return F.lit(False)
     anchored = "|".join(f"(?:{p})" for p in patterns)
-    return F.coalesce(name.rlike(f"^(?:{anchored})$"), F.lit(False))
+    return F.coalesce(name.rlike(rf"^(?:{anchored})\z"), F.lit(False))

@@ -49,6 +49,12 @@ def running_max_in_key(df: DataFrame, keys: list[str], order: Column, value: str
     return _running(df, keys, order, value, bucket, out, F.max, F.greatest)
 
 
+def earlier_max_in_key(df: DataFrame, keys: list[str], order: Column, value: str,
+                       bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all earlier rows of the key, without this one; null for the first."""
+    return _running(df, keys, order, value, bucket, out, F.max, F.greatest, last=-1)
+
+
 def running_sum_in_key(df: DataFrame, keys: list[str], order: Column, value: str,
                        bucket: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` (no nulls) over this and all earlier rows of the key."""
@@ -56,10 +62,10 @@ def running_sum_in_key(df: DataFrame, keys: list[str], order: Column, value: str
 
 
 def _running(df: DataFrame, keys: list[str], order: Column, value: str, bucket: Column, out: str,
-             total: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+             total: Callable[[str], Column], combine: Callable[[Column, Column], Column], last: int = 0) -> DataFrame:
     d = df.withColumn(_B, bucket).withColumn("_cf_ord", order)
     w = (Window.partitionBy(*keys, _B).orderBy("_cf_ord")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rowsBetween(Window.unboundedPreceding, last))
     local = d.withColumn("_cf_local", total(value).over(w))
     per_bucket = d.groupBy(*keys, _B).agg(total(value).alias("_cf_total"))
     earlier = (Window.partitionBy(*keys).orderBy(_B)

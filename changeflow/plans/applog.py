@@ -24,9 +24,12 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def request_parts(collected: DataFrame) -> DataFrame:
+    return collected.select("received_at", "url", url_path(F.col("url")).alias("path"), url_query(F.col("url")).alias("query"))
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = read_table(spark, data_dir, "log_requests")
-    return r.select("received_at", "url", url_path(F.col("url")).alias("path"), url_query(F.col("url")).alias("query"))
+    return request_parts(read_table(spark, data_dir, "log_requests"))
 
 
 def extract_params(req: DataFrame) -> DataFrame:
@@ -59,12 +62,16 @@ def test2_echo(spark: SparkSession, data_dir: str, rejects_dir: str | None = Non
                      F.concat(F.col("name"), F.lit(":"), F.col("age").cast("string")).alias("line"))
 
 
-def applog_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def param_lines(req: DataFrame) -> DataFrame:
     """``received_at, param`` of every /applog request that has a param, repeats kept."""
-    r = requests(spark, data_dir).where((F.col("path") == "/applog") & has_param(F.col("query"), "param"))
+    r = req.where((F.col("path") == "/applog") & has_param(F.col("query"), "param"))
     return r.select("received_at", param(F.col("query"), "param").alias("param")).where(F.col("param").isNotNull())
 
 
+def applog_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return param_lines(requests(spark, data_dir))
+
+
 def collect_rows(values: DataFrame) -> DataFrame:
     """One topic row per request and one archive row per line of its value."""
     topic = F.array(F.struct(F.lit("ods_base_log").alias("target"), F.lit(None).cast("date").alias("dt"),
@@ -106,8 +113,11 @@ LOG_SCHEMA = ("common struct<mid:string,uid:string,ch:string,os:string>, "
 
 
 def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_lines(applog_values(spark, data_dir))
+
+
+def parse_lines(v: DataFrame) -> DataFrame:
     """Typed device, user, channel, page and client-time fields; non-objects are dirty."""
-    v = applog_values(spark, data_dir)
     obj = is_json_object(F.col("param"))
     j = F.when(obj, F.from_json(F.col("param"), LOG_SCHEMA))
     return v.select("received_at", (~obj).alias("dirty"), j.alias("j"), "param").select(

@@ -10,7 +10,7 @@ from changeflow.functions.images import is_json_object, string_schema
 from changeflow.functions.json import object_variant, object_without_nulls
 from changeflow.functions.topics import topic_database, topic_is_valid, topic_table
 from changeflow.operators import changes as ch
-from changeflow.session import run_folder
+from changeflow.session import run_folder, take_repeated_fields
 from changeflow.sinks.files import write_and_read, write_table
 from changeflow.sources.changefeed import distinct_events, read_binlog
 
@@ -40,6 +40,7 @@ def flat_json(events: DataFrame) -> DataFrame:
     Images stay nested objects with their JSON types; null fields are left
     out; a missing image is ``{}``. Expects ``database`` and ``table`` columns.
     """
+    take_repeated_fields(events.sparkSession)
     value = F.to_json(F.struct(
         F.col("database").alias("database"), F.col("table").alias("table"),
         object_without_nulls(F.col("after")).alias("data"),
@@ -61,6 +62,7 @@ def flat_json_feed(spark: SparkSession, data_dir: str, quarantine_dir: str | Non
 
 def debezium_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct change as an envelope: before, after, source{db, table, ts_ms}, op, ts_ms."""
+    take_repeated_fields(spark)
     ev = distinct_events(read_binlog(spark, data_dir)).where(topic_is_valid("topic"))
     value = F.to_json(F.struct(
         object_variant(F.col("before")).alias("before"),

@@ -12,8 +12,9 @@ from changeflow.functions.images import (USER_INFO_COLUMNS, image_map, image_str
                                          printed_values, row_json, rows_equal)
 from changeflow.operators.ordered import previous_in_key
 from changeflow.session import run_folder
+from changeflow.sinks.buckets import merge_buckets
 from changeflow.sinks.console import print_lines
-from changeflow.sinks.files import read_version, write_and_read, write_version
+from changeflow.sinks.files import write_and_read
 from changeflow.sources.topics import distinct_messages, read_topic
 
 OFFSET_BUCKET_BITS = 16
@@ -103,6 +104,13 @@ def retract_net_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return net.where(F.col("net") != 0)
 
 
+def latest_upserts(upserts: DataFrame) -> DataFrame:
+    """One row per key: what its message with the largest offset says."""
+    last = upserts.groupBy("key").agg(F.max_by(F.struct("deleted", "row"), F.col("offset")).alias("w"),
+                                      F.max("offset").alias("offset"))
+    return last.select("key", "offset", F.col("w.deleted").alias("deleted"), F.col("w.row").alias("row"))
+
+
 def merge_upserts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge decoded upserts into a stored keyed table that remembers deletes.
 
@@ -113,10 +121,7 @@ def merge_upserts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     cols = [F.col("row")[c].alias(c) for c in USER_INFO_COLUMNS]
     b = batch.where(~F.col("bad") & F.col("id").isNotNull()).select(
         F.col("id").alias("key"), "offset", "deleted", F.struct(*cols).alias("row"))
-    both = b if stored is None else stored.unionByName(b)
-    last = both.groupBy("key").agg(F.max_by(F.struct("deleted", "row"), F.col("offset")).alias("w"),
-                                   F.max("offset").alias("offset"))
-    return last.select("key", "offset", F.col("w.deleted").alias("deleted"), F.col("w.row").alias("row"))
+    return latest_upserts(b if stored is None else stored.unionByName(b))
 
 
 def live_rows(table: DataFrame) -> DataFrame:
@@ -126,9 +131,11 @@ def live_rows(table: DataFrame) -> DataFrame:
 
 
 def apply_upserts(spark: SparkSession, messages: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a batch of upsert messages into the table stored at ``table_dir``; returns its live rows."""
-    merged = merge_upserts(read_version(spark, table_dir), decode_upserts(messages))
-    return live_rows(write_version(spark, merged, table_dir))
+    """Merge a batch of upsert messages into the table stored at ``table_dir``; returns its live rows.
+
+    Only the buckets of keys that the batch names are rewritten.
+    """
+    return live_rows(merge_buckets(spark, table_dir, merge_upserts(None, decode_upserts(messages)), "key", latest_upserts))
 
 
 def warehouse_apply(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

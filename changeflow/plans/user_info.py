@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.images import USER_INFO_COLUMNS, image_map
 from changeflow.operators import changes as ch
-from changeflow.operators.ordered import latest_as_of
+from changeflow.operators.ordered import earlier_max_in_key, latest_as_of
 from changeflow.session import run_folder
 from changeflow.sinks.files import write_and_read
 from changeflow.sources.changefeed import read_binlog, read_snapshot, snapshot_position
@@ -256,11 +256,13 @@ def level_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "dt date, user_level string, users bigint")
     day = utc_day
     first_day, last_day = [F.lit(v).cast("bigint") for v in bounds]
-    h = history(spark, data_dir)
-    start = F.greatest(F.coalesce(day(F.col("valid_from_ms")), day(first_day)), day(first_day))
-    stop = day(F.col("valid_to_ms"))
-    level = F.get_json_object(F.col("row"), "$.user_level")
-    v = h.select(level.alias("user_level"), start.alias("start"), stop.alias("stop")).where(
+    # A version counts on the days from its own commit to the first commit of any later one. Usually that is the next
+    # version's, but commit times can go back.
+    recs = ch.records(load_changes(spark, data_dir)).select("id", "seq", "row.user_level", F.col("row").isNotNull().alias("present"),
+                                                            F.coalesce(day(F.col("ts_ms")), day(first_day)).alias("start"))
+    recs = recs.withColumn("sooner", -F.unix_date("start"))
+    h = earlier_max_in_key(recs, ["id"], -F.col("seq"), "sooner", -ch.seq_bucket("seq"), "next").where("present")
+    v = h.select("user_level", F.greatest("start", day(first_day)).alias("start"), F.date_from_unix_date(-F.col("next")).alias("stop")).where(
         (F.col("stop").isNull() | (F.col("stop") > F.col("start"))) & (F.col("start") <= day(last_day)))
     deltas = v.select("user_level", F.explode(F.array(
         F.struct(F.col("start").alias("dt"), F.lit(1).alias("d")),

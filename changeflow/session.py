@@ -37,6 +37,11 @@ def build_session(master: str | None = None, app_name: str = "changeflow",
     return builder.getOrCreate()
 
 
+def take_repeated_fields(spark: SparkSession) -> None:
+    """Parse JSON objects that name a field twice: the last value counts, as in typed columns. Else they become null."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

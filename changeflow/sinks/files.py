@@ -15,30 +15,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` as a table and return it read back (cuts lineage)."""
+    """Materialise ``df`` as a table and return it read back (cuts lineage).
+
+    The schema is known, so no file is opened to find it, and a table without rows or files can be read too.
+    """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _newest(spark: SparkSession, path: str) -> int:
-    """Number of the last complete version below ``path``, 0 if there is none."""
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the last complete ``version-<number>`` below ``path``, 0 if there is none."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "version-*/_SUCCESS"))
     return max((int(f.getPath().getParent().getName().partition("-")[2]) for f in done or []), default=0)
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table last written by :func:`write_version`, or None."""
-    newest = _newest(spark, path)
-    return spark.read.parquet(f"{path}/version-{newest}") if newest else None
-
-
-def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df``, which may read the current version, as the next version of the table at ``path``."""
-    return write_and_read(spark, df, f"{path}/version-{_newest(spark, path) + 1}")
-
-
 def write_text(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with one line per row of the single string column of ``df``."""
     w = df.write.mode("overwrite").option("lineSep", "\n")

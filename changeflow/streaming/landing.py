@@ -36,7 +36,7 @@ def land_initial_load(spark: SparkSession, data_dir: str, work_dir: str | None =
         F.to_json(F.struct(*USER_INFO_COLUMNS)).alias("after"), F.col("id").alias("_id"))
     ev = file_stream(spark, table_path(data_dir, "binlog_events"))
     ev = ev.where((topic_database("topic") == "shopdb") & (topic_table("topic") == "user_info")
-                  & (F.col("seq") > F.lit(position)))
+                  & (F.col("seq") > F.lit(position) if position is not None else F.lit(True)))  # no snapshot: all changes
     ev = ev.dropDuplicates(["seq"]).select(
         "seq", topic_database("topic").alias("database"), topic_table("topic").alias("table"), "op", "before", "after",
         F.lit(None).cast("string").alias("_id"))

@@ -3,9 +3,8 @@
 Each micro-batch is merged into a stored table that keeps, per id, the last
 applied ``(seq, tie)`` and the row (null when removed). A record not newer than
 the stored one changes nothing, so late arrivals, re-deliveries and replays
-of a batch after a restart all converge on the batch result. Every batch
-writes a new version folder named by its batch id from the previous version,
-so replaying a batch rewrites the same version.
+of a batch after a restart all converge on the batch result. The table lies in
+hash buckets, and a batch rewrites only those that its ids fall into.
 """
 
 from __future__ import annotations
@@ -16,59 +15,39 @@ from pyspark.sql import functions as F
 from changeflow.functions.images import USER_INFO_COLUMNS
 from changeflow.operators import changes as ch
 from changeflow.session import run_folder
+from changeflow.sinks.buckets import merge_buckets, read_buckets, table_exists
 from changeflow.sources.changefeed import read_snapshot, snapshot_position
 from changeflow.sources.tables import table_path
 from changeflow.streaming.common import file_stream, run_to_end
 
 
-def merge_records(stored: DataFrame, recs: DataFrame) -> DataFrame:
-    """Keep the newest record per id among the stored state and the batch's records."""
-    both = stored.unionByName(recs.select("id", "seq", "tie", "row"))
-    return both.groupBy("id").agg(F.max_by(F.col("row"), F.struct("seq", "tie")).alias("row"),
+def newest_records(recs: DataFrame) -> DataFrame:
+    """The newest record per id."""
+    return recs.groupBy("id").agg(F.max_by(F.col("row"), F.struct("seq", "tie")).alias("row"),
                                   F.max(F.struct("seq", "tie")).alias("pos")).select(
         "id", F.col("pos.seq").alias("seq"), F.col("pos.tie").alias("tie"), "row")
 
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for s in fs.listStatus(path):
-        name = s.getPath().getName()
-        if s.isDirectory() and name.startswith("v") and name[1:].isdigit() and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
 def stream_state(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                  max_files: int = 1) -> DataFrame:
-    """Run the stream over all available changes and return the live rows of the final version."""
+    """Run the stream over all available changes and return the live rows of the table."""
     base = work_dir or run_folder(spark, "user_info_stream")
     snapshot = read_snapshot(spark, data_dir)
     position = snapshot_position(snapshot)
-    initial = ch.records(ch.snapshot_changes(snapshot)).select("id", "seq", "tie", "row")
-    state_dir = f"{base}/state"
-    if not _versions(spark, state_dir):
-        initial.write.mode("overwrite").parquet(f"{state_dir}/v0")
+    table = f"{base}/state"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        prior = [v for v in _versions(spark, state_dir) if v <= batch_id]
-        stored = spark.read.parquet(f"{state_dir}/v{prior[-1]}")
-        recs = ch.records(ch.user_info_changes(batch, position))
-        merge_records(stored, recs).write.mode("overwrite").parquet(f"{state_dir}/v{batch_id + 1}")
+    def merge(recs: DataFrame) -> None:
+        merge_buckets(recs.sparkSession, table, recs.select("id", "seq", "tie", "row"), "id", newest_records)
 
+    if not table_exists(spark, table):
+        merge(ch.records(ch.snapshot_changes(snapshot)))
     changes = file_stream(spark, table_path(data_dir, "binlog_events"), max_files)
 
     def start():
-        return (changes.writeStream.foreachBatch(apply)
+        return (changes.writeStream.foreachBatch(lambda batch, _: merge(ch.records(ch.user_info_changes(batch, position))))
                 .option("checkpointLocation", f"{base}/checkpoint")
                 .trigger(availableNow=True).start())
 
     run_to_end(start)
-    last = _versions(spark, state_dir)[-1]
-    final = spark.read.parquet(f"{state_dir}/v{last}")
+    final = read_buckets(spark, table)
     return final.where(F.col("row").isNotNull()).select(*[F.col(f"row.{c}").alias(c) for c in USER_INFO_COLUMNS])

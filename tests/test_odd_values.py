@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.functions.images import USER_INFO_COLUMNS
 from changeflow.functions.images import is_json_object
 from changeflow.plans import applog, files, monitoring, records, topics, upsert_topic, user_info
 
@@ -96,3 +97,42 @@ def test_only_one_line_end_is_removed(spark, tmp_path):
     (tmp_path / "in" / "day" / "a.txt").write_bytes(b"a\r\r\nb\n\n")
     assert [r.line for r in files.text_dir_scan(spark, f"{tmp_path}/in").orderBy("line_no").collect()] == ["a\r", "b", ""]
     assert files.whole_file_scan(spark, f"{tmp_path}/in", keep_line_ends=True).first().text == "a\n\nb\n\n"
+
+
+def test_a_trailing_line_end_is_part_of_the_text(spark):
+    from changeflow.functions.requests import int32_text
+    from changeflow.functions.topics import full_match
+    texts = spark.createDataFrame([("45",), ("45\n",), ("shopdb",), ("shopdb\n",)], "t string")
+    got = texts.select(int32_text(F.col("t")), full_match(F.col("t"), ["shop.*b"])).collect()
+    assert [tuple(r) for r in got] == [(45, False), (None, False), (None, True), (None, False)]
+
+
+def test_an_image_that_names_a_field_twice_is_rendered(spark):
+    import json
+
+    from changeflow.plans.cdc_feed import flat_json
+    event = spark.createDataFrame([("d", "t", '{"id":1,"id":2,"x":null}', None, "u")], "database string, table string, after string, before string, op string")
+    assert json.loads(flat_json(event).first().value) == {"database": "d", "table": "t", "data": {"id": 2}, "before-data": {}, "type": "update"}
+
+
+def test_an_empty_snapshot(spark, sf0001, tmp_path):
+    from changeflow.plans.monitoring import snapshot_split_bounds
+    from changeflow.streaming.landing import land_initial_load
+    spark.read.parquet(f"{sf0001}/user_info_snapshot.parquet").limit(0).write.parquet(f"{tmp_path}/user_info_snapshot.parquet")
+    changes = spark.read.parquet(f"{sf0001}/binlog_events.parquet").where("topic like '%.shopdb.user_info'")
+    changes.write.parquet(f"{tmp_path}/binlog_events.parquet")
+    assert [tuple(r) for r in snapshot_split_bounds(spark, str(tmp_path), 3).orderBy("range_no").collect()] == [(n, None, None, 0) for n in range(3)]
+    assert land_initial_load(spark, str(tmp_path)).count() == changes.select("seq").distinct().count()
+
+
+def test_commit_times_that_go_back_count_a_user_once(spark, tmp_path):
+    from changeflow.plans.user_info import level_daily_counts
+    day = 86_400_000  # made-up changes: the second commit is a day earlier than the first
+    rows = [(1, 3 * day, "1"), (2, 2 * day, "2"), (3, 5 * day, "3")]
+    spark.createDataFrame([(n, "s.shopdb.user_info", "c" if n == 1 else "u", ms, None, f'{{"id":7,"user_level":"{level}"}}') for n, ms, level in rows],
+                          "seq long, topic string, op string, ts_ms long, before string, after string").withColumn(
+        "arrived_at", F.timestamp_millis("ts_ms")).write.parquet(f"{tmp_path}/binlog_events.parquet")
+    columns = ", ".join(f"{c} string" for c in USER_INFO_COLUMNS)
+    spark.createDataFrame([], f"{columns}, snapshot_seq long").write.parquet(f"{tmp_path}/user_info_snapshot.parquet")
+    got = {(r.dt.day, r.user_level, r.users) for r in level_daily_counts(spark, str(tmp_path)).collect()}
+    assert got == {(3, "2", 1), (4, "2", 1), (5, "2", 1), (6, "3", 1)}
