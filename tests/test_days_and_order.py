@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
