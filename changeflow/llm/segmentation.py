@@ -30,11 +30,12 @@ from changeflow.llm.text import mix, slices, utf8
 SPACE = "▁"
 #: No piece holds a space after another character, or a line end beside others, so a text's chunks are cut apart.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n+")
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 250_000
 FAR = 100.0
 SLICE = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = 0x110000  # codes from here on stand for bytes
+_LEAD = 20  # bits of a piece's name that lead to its place
 
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
@@ -64,15 +65,28 @@ class Lattices(dict):
         names = {self._name(part): (*pieces.get(part, (-1, 0.0)), part in longer) for part in longer | pieces.keys()}
         self.names = np.array(sorted(names), np.uint64)
         self.ids, self.logs, self.longer = (np.array(x) for x in zip(*(names[n] for n in sorted(names))))
+        self.first = np.searchsorted(self.names, np.arange(1 << _LEAD, dtype=np.uint64) << np.uint64(64 - _LEAD)).astype(np.int32)
         self.reset()
 
     @staticmethod
     def _name(part: tuple[int, ...]) -> int:
         name = 0
         for code in part:
-            name = (name * int(_STEP) + code + 1) % (1 << 64)
+            name = (name + code + 1) * int(_STEP) % (1 << 64)
         return name
 
+    def _find(self, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each name stands or would stand, and whether it is there. The leading bits lead to it but for a few steps."""
+        at = np.minimum(self.first[name >> np.uint64(64 - _LEAD)], len(self.names) - 1)
+        found = self.names[at]
+        on = np.flatnonzero(found < name)
+        while len(on):
+            at[on] += 1
+            on = on[at[on] < len(self.names)]
+            found[on] = self.names[at[on]]
+            on = on[found[on] < name[on]]
+        return at, found == name
+
     def reset(self) -> None:
         self.clear()
         self.new: list[str] = []
@@ -105,20 +119,20 @@ class Lattices(dict):
         end, found = end[owner], []
         start, name, length = np.arange(len(code)), np.zeros(len(code), np.uint64), 0
         while len(start):
-            name = name * _STEP + (code[start + length] + 1).astype(np.uint64)
+            name = (name + (code[start + length] + 1).astype(np.uint64)) * _STEP
             length += 1
-            at = np.minimum(np.searchsorted(self.names, name), len(self.names) - 1)
-            real = self.names[at] == name
-            full = real & (self.ids[at] >= 0)
+            at, real = self._find(name)
+            start, name, at = start[real], name[real], at[real]
+            full = self.ids[at] >= 0
             found.append((start[full], np.full(full.sum(), length), at[full]))
-            on = real & self.longer[at] & (start + length < end[start])
+            on = self.longer[at] & (start + length < end[start])
             start, name = start[on], name[on]
         start, jump, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")
         start, jump, at = start[order], jump[order], at[order]
         # From the end of all chunks back: the log-probability of everything after each node.
         left = end[start] - start
-        order = np.argsort(left, kind="stable")
+        order = np.argsort(left.astype(np.min_scalar_type(int(left.max()))), kind="stable")  # short integers sort faster
         later, log = np.zeros(len(code) + 1), np.empty(len(start))
         for edges in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
             own, to = start[edges], start[edges] + jump[edges]
@@ -182,14 +196,20 @@ class Search:
 
     def __init__(self, tables: Tables, fresh: list[tuple[np.ndarray, np.ndarray, np.ndarray]], ends: np.ndarray, seed: np.uint64):
         self.tables, self.fresh, self.ends, self.seed = tables, fresh, ends, np.array([seed])
+        self.drawn: list[float] = []
         self.found, self.starts, self.totals = [], [], []   # of each segmentation: edges and nodes, chunks, log-probability
         self.logs, self.regions, self.taken = [], [], {}    # beside each of its pieces: log-probability so far, largest value
-        self._add(*fresh[0], 0, np.zeros(0), 0.0, float(-np.log(-np.log(self._draw(1)[0]))))
+        self._add(*fresh[0], 0, np.zeros(0), 0.0, -math.log(-math.log(self._draw_one())))
 
     def _draw(self, n: int) -> np.ndarray:
         self.seed = mix(self.seed + _STEP)
         return _uniform(self.seed + np.arange(1, n + 1, dtype=np.uint64) * _STEP)
 
+    def _draw_one(self) -> float:
+        if not self.drawn:
+            self.drawn = self._draw(32).tolist()
+        return self.drawn.pop()
+
     def _add(self, edges: np.ndarray, nodes: np.ndarray, start: np.ndarray, since: int, logs: np.ndarray, log: float, value: float) -> None:
         """A segmentation with its perturbed value, and the regions beside its pieces from ``since`` on.
 
@@ -220,18 +240,18 @@ class Search:
         own = np.arange(tables.node[node], tables.node[node + 1])
         taken = self.taken.setdefault((k, t), {int(edges[t])})
         left = np.where([int(e) in taken for e in own], 0.0, np.exp(tables.log[own]))
-        pick = int(np.searchsorted(np.cumsum(left), self._draw(1)[0] * left.sum(), "right"))
+        pick = int(np.searchsorted(np.cumsum(left), self._draw_one() * left.sum(), "right"))
         pick = min(pick, int(np.flatnonzero(left)[-1]))
         taken.add(int(own[pick]))
         left[pick] = 0
         with np.errstate(divide="ignore"):
-            self.regions[k][t] = _largest(np.array([log + np.log(left.sum())]), value, self._draw(1))[0]
+            self.regions[k][t] = _largest(np.array([log + np.log(left.sum())]), value, np.array([self._draw_one()]))[0]
         # The rest of this chunk, piece by piece; all later chunks as drawn beforehand.
         chunk = int(np.searchsorted(self.starts[k], t, "right")) - 1
         new, at = [(int(own[pick]), node)], node + int(tables.jump[own[pick]])
         while at < self.ends[chunk]:
             first, last = tables.node[at], tables.node[at + 1]
-            edge = int(first + np.searchsorted(tables.sums[first:last], self._draw(1)[0]))
+            edge = int(first + np.searchsorted(tables.sums[first:last], self._draw_one()))
             new.append((edge, at))
             at += int(tables.jump[edge])
         later_edges, later_nodes, start = self.fresh[len(self.found)]
