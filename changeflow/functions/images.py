@@ -42,6 +42,18 @@ def image_struct(text: Column | str, columns=USER_INFO_COLUMNS) -> Column:
     return F.when(is_json_object(text), F.from_json(text, string_schema(columns)))
 
 
+def image_fields(text: Column | str) -> Column:
+    """Map from every field of a JSON object, declared or not, to its text; the last of repeated fields counts.
+
+    Strings keep their exact text, other values are compact JSON (numbers without trailing zeros), and JSON nulls are null.
+    """
+    fields = F.from_json(_col(text), "map<string,string>")
+    keys = F.map_keys(fields)
+    last = F.filter(F.map_entries(fields), lambda e, i: F.array_position(F.slice(keys, i + 2, F.size(keys)), e["key"]) == 0)
+    once = F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
+    return F.when(is_json_object(text), once)
+
+
 def image_map(image: Column | str, columns=USER_INFO_COLUMNS) -> Column:
     """Map from every declared column name to its value; null for a null image."""
     image = _col(image)

@@ -99,13 +99,13 @@ def as_change_frame(changes: DataFrame, database: str = "shopdb", table: str = "
     return changes.select(*cols)
 
 
-def records(changes: DataFrame) -> DataFrame:
+def records(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-id records of a change frame: ``(id, seq, ts_ms, op, row, tie, before)``.
 
     A read, insert or update writes its after image under its after id (``row``
     set); a delete, or an update that moves the row to another id, removes the
     before id (``row`` null). ``tie`` orders copies: earliest arrival first.
-    One pass: each change yields one or two records through ``inline``.
+    One pass: each change yields one or two records through ``inline``. The columns ``keep`` are put before them.
     """
     row_type = changes.schema["after"].dataType
     tie = -F.coalesce(F.unix_micros("first_arrival"), F.lit(0))
@@ -118,7 +118,7 @@ def records(changes: DataFrame) -> DataFrame:
         before_id.alias("id"), F.col("seq"), F.col("ts_ms"), op.alias("op"),
         F.lit(None).cast(row_type).alias("row"), tie.alias("tie"), F.col("before").alias("before")))
     both = F.filter(F.array(write, remove), lambda r: r.isNotNull())
-    return changes.select(F.inline(both))
+    return changes.select(*keep, F.inline(both))
 
 
 def latest_rows(recs: DataFrame, columns=USER_INFO_COLUMNS) -> DataFrame:

@@ -177,6 +177,33 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.timestamp_micros("end").alias("session_end"), F.col("lines").cast("bigint"))
 
 
+PURCHASE_PAGES = ("good_detail", "cart", "trade", "payment")
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str, pages: tuple[str, ...] = PURCHASE_PAGES) -> DataFrame:
+    """Devices that get through ``pages`` in order on each UTC day, step by step, and their share of that day's devices.
+
+    A device reaches a step with its first line on the step's page after it reached the step before. Each step is the
+    earliest such time per device and day, which is partly found before the shuffle; no device's lines are gathered.
+    """
+    p = parsed_logs(spark, data_dir).where(~F.col("dirty") & F.col("mid").isNotNull())
+    lines = write_and_read(spark, p.select(utc_date(F.col("received_at")).alias("dt"), "mid", "page_id", "received_at"),
+                           run_folder(spark, "funnel"))
+    seen = lines.groupBy("dt").agg(F.count_distinct("mid").alias("all"))
+    reached, counts = None, None
+    for step, page in enumerate(pages, 1):
+        on_page = lines.where(F.col("page_id") == page)
+        if reached is not None:
+            on_page = on_page.join(reached, ["dt", "mid"]).where("received_at > reached_at")
+        reached = write_and_read(spark, on_page.groupBy("dt", "mid").agg(F.min("received_at").alias("reached_at")),
+                                 run_folder(spark, "funnel-step"))
+        count = reached.groupBy("dt").agg(F.count(F.lit(1)).alias("devices")).withColumn("step", F.lit(step))
+        counts = count if counts is None else counts.unionByName(count)
+    steps = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(page).alias("page_id")) for n, page in enumerate(pages, 1)])
+    grid = seen.select("dt", "all", F.inline(steps)).join(counts, ["dt", "step"], "left").fillna(0, ["devices"])
+    return grid.select("dt", "step", "page_id", "devices", (F.col("devices") / F.col("all")).alias("share"))
+
+
 def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices first seen on each UTC day that are active again ``day`` days later, and their share of that day's new ones.
 

@@ -181,9 +181,12 @@ def order_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favor_info_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_favourites(read_binlog(spark, data_dir))
+
+
+def current_favourites(binlog: DataFrame) -> DataFrame:
     """Current favourites: inserted favourites that no later delete removed."""
-    s = keyed_table_state(read_binlog(spark, data_dir), "favor_info",
-                          ["user_id", "sku_id", "is_cancel", "create_time"])
+    s = keyed_table_state(binlog, "favor_info", ["user_id", "sku_id", "is_cancel", "create_time"])
     return s.select(
         F.col("id_text").try_cast("bigint").alias("id"),
         F.col("user_id").try_cast("bigint").alias("user_id"),

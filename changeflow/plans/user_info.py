@@ -212,13 +212,17 @@ def deleted_recreated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rename_chains(spark, user_info_events(spark, data_dir))
+
+
+def rename_chains(spark: SparkSession, events: DataFrame) -> DataFrame:
     """Follow primary-key changes from each former id to the id it finally carries.
 
     Each change of an id is linked once to the next change of the id it led to.
     Every round then doubles the length of the links, so the number of rounds
     grows with the logarithm of the longest chain.
     """
-    ev = user_info_events(spark, data_dir).where(F.col("op") == "u")
+    ev = events.where(F.col("op") == "u")
     edges = ev.where(F.col("before.id").isNotNull() & F.col("after.id").isNotNull()
                      & (F.col("before.id") != F.col("after.id"))).select(
         F.col("before.id").alias("src"), F.col("after.id").alias("dst"), "seq", (-F.col("seq")).alias("at"))

@@ -12,7 +12,7 @@ from changeflow.functions.topics import topic_table
 from changeflow.operators import changes as ch
 from changeflow.operators.ordered import latest_as_of
 from changeflow.plans.applog import applog_values, parsed_logs, utc_date
-from changeflow.plans.cdc_feed import current_orders
+from changeflow.plans.cdc_feed import current_favourites, current_orders
 from changeflow.plans.upsert_topic import decode_upserts, live_rows, merge_upserts
 from changeflow.plans.user_info import utc_day
 from changeflow.sources.changefeed import read_binlog, read_snapshot, snapshot_position
@@ -95,6 +95,28 @@ def product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.join(liked, day, "full").na.fill(0, ["displays", "devices", "favours", "users"])
 
 
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current user with the number, worth and latest time of their orders, their favourite products, and the
+    days, devices and latest time of their use of the app.
+
+    Orders, favourites and log lines come down to a row per user before they meet the users, so that a busy user
+    costs the join no more than a quiet one.
+    """
+    binlog = ch.with_images(read_binlog(spark, data_dir))
+    orders = current_orders(binlog).groupBy(F.col("user_id").cast("string").alias("id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"), F.max("create_time").alias("last_order_at"))
+    liked = current_favourites(binlog).groupBy(F.col("user_id").cast("string").alias("id")).agg(
+        F.count_distinct("sku_id").alias("favourites"))
+    lines = parsed_logs(spark, data_dir).where("uid is not null")
+    days = lines.groupBy("uid", utc_date(F.col("received_at")).alias("dt"), "mid").agg(F.max("received_at").alias("at"))
+    used = days.groupBy(F.col("uid").cast("string").alias("id")).agg(
+        F.count_distinct("dt").alias("active_days"), F.count_distinct("mid").alias("devices"), F.max("at").alias("last_seen_at"))
+    users = ch.latest_rows(user_records(spark, data_dir), ("id", "login_name", "user_level"))
+    wide = users.join(orders, "id", "left").join(liked, "id", "left").join(used, "id", "left")
+    return wide.withColumn("amount", F.coalesce("amount", F.lit(0)).cast("decimal(28,2)")).fillna(
+        0, ["orders", "favourites", "active_days", "devices"])
+
+
 def user_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users that the source and its warehouse copy don't hold alike, with the columns that differ."""
     row = F.struct(*USER_INFO_COLUMNS)
