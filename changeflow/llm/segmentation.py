@@ -31,7 +31,7 @@ SPACE = "▁"
 #: No piece holds a space after another character, or a line end beside others, so a text's chunks are cut apart.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n+")
 CACHED_CHUNKS = 250_000
-FAR = 100.0
+FAR = 60.0
 SLICE = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = 0x110000  # codes from here on stand for bytes
@@ -43,6 +43,11 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
     return ((mix(seed) >> np.uint64(12)).astype(float) + 0.5) / float(1 << 52)
 
 
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its count."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Lattices(dict):
     """A number for each chunk seen, and the lattices of these chunks. A lattice has a node before each character
     (or byte, if no piece has the character). A node's pieces stand together, with the chance of each given that a
@@ -66,7 +71,10 @@ class Lattices(dict):
         self.names = np.array(sorted(names), np.uint64)
         self.ids, self.logs, self.longer = (np.array(x) for x in zip(*(names[n] for n in sorted(names))))
         self.first = np.searchsorted(self.names, np.arange(1 << _LEAD, dtype=np.uint64) << np.uint64(64 - _LEAD)).astype(np.int32)
-        self.reset()
+        self.new: list[str] = []
+        self.uses = np.zeros(0, np.int64)
+        self.ends, self.node = array("q", [0]), array("q", [0])
+        self.sums, self.log, self.jump, self.piece = array("d"), array("d"), array("b"), array("i")
 
     @staticmethod
     def _name(part: tuple[int, ...]) -> int:
@@ -87,11 +95,27 @@ class Lattices(dict):
             on = on[found[on] < name[on]]
         return at, found == name
 
-    def reset(self) -> None:
+    def count(self, number: np.ndarray) -> None:
+        """Note that these chunks were used."""
+        uses = np.bincount(number, minlength=len(self.uses))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+
+    def forget(self, most: int) -> None:
+        """Keep the chunks used most, fewer than ``most``, and none that was used once. Earlier uses count half from then on."""
+        least = max(1, int(np.partition(self.uses, -most)[-most])) if most < len(self.uses) else 1
+        kept, chunks = np.flatnonzero(self.uses > least), list(self)
         self.clear()
-        self.new: list[str] = []
-        self.ends, self.node = array("q", [0]), array("q", [0])
-        self.sums, self.log, self.jump, self.piece = array("d"), array("d"), array("b"), array("i")
+        self.update((chunks[old], new) for new, old in enumerate(kept.tolist()))
+        self.uses = self.uses[kept] // 2
+        ends, node = np.array(self.ends), np.array(self.node)
+        nodes = np.diff(ends)[kept]
+        at = _ranges(ends[kept], nodes)
+        edges = np.diff(node)[at]
+        self.ends, self.node = (array("q", np.concatenate([[0], np.cumsum(n)]).astype(np.int64).tobytes()) for n in (nodes, edges))
+        at = _ranges(node[at], edges)
+        self.sums, self.log, self.jump, self.piece = (
+            array(x.typecode, np.frombuffer(x, x.typecode)[at].tobytes()) for x in (self.sums, self.log, self.jump, self.piece))
 
     def __missing__(self, chunk: str) -> int:
         self[chunk] = number = len(self)
@@ -130,18 +154,23 @@ class Lattices(dict):
         start, jump, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")
         start, jump, at = start[order], jump[order], at[order]
-        # From the end of all chunks back: the log-probability of everything after each node.
+        # From the end of all chunks back: the log-probability of everything after each node. Chances are taken relative to
+        # the next node's, which keeps them within range.
         left = end[start] - start
         order = np.argsort(left.astype(np.min_scalar_type(int(left.max()))), kind="stable")  # short integers sort faster
-        later, log = np.zeros(len(code) + 1), np.empty(len(start))
-        for edges in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-            own, to = start[edges], start[edges] + jump[edges]
-            value = self.logs[at[edges]] + np.where(jump[edges] == left[edges], 0, later[to])
-            first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            top = np.maximum.reduceat(value, first)
-            many = np.diff(np.append(first, len(own)))
-            later[own[first]] = total = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many)), first))
-            log[edges] = value - np.repeat(total, many)
+        own = (start + owner[start])[order]  # each chunk has a node more, for its end
+        to, chance = own + jump[order], self.logs[at[order]]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        node, later, total = own[first], np.zeros(len(code) + len(chunks)), np.empty(len(first))
+        groups = np.flatnonzero(np.diff(left[order[first]], prepend=0))
+        for a, b in zip(groups.tolist(), [*groups[1:].tolist(), len(first)]):
+            i, j = first[a], first[b] if b < len(first) else len(own)
+            after = later[node[a:b] + 1]
+            chance[i:j] += later[to[i:j]] - later[own[i:j] + 1]
+            total[a:b] = np.log(np.add.reduceat(np.exp(chance[i:j]), first[a:b] - i))
+            later[node[a:b]] = after + total[a:b]
+        log = np.empty(len(start))
+        log[order] = chance - np.repeat(total, np.diff(first, append=len(own)))
         count = np.bincount(start, minlength=len(code))
         last = np.cumsum(count)
         sums = np.cumsum(np.exp(log))
@@ -213,16 +242,21 @@ class Search:
     def _add(self, edges: np.ndarray, nodes: np.ndarray, start: np.ndarray, since: int, logs: np.ndarray, log: float, value: float) -> None:
         """A segmentation with its perturbed value, and the regions beside its pieces from ``since`` on.
 
-        Regions after a start less likely than exp(-FAR) can't hold the largest value: random numbers have 52 bits.
+        Regions after a start less likely than exp(-FAR) can't hold the largest value: random numbers have 52 bits, which
+        lift a region by 37 at most, and some other region has a fair share of what isn't found yet.
         """
-        steps = self.tables.log[edges[since:]]
+        steps, near = self.tables.log[edges[since:]], 128
+        total = log + float(steps.sum())
+        while near < len(steps) and log + steps[:near].sum() >= -FAR:
+            near *= 2
+        steps = steps[:near]
         before = log + np.cumsum(steps) - steps
         near = int(np.searchsorted(-before, FAR, "right"))
         before, steps, own = before[:near], steps[:near], nodes[since:since + near]
         with np.errstate(divide="ignore"):
             rest = np.where(self.tables.node[own + 1] - self.tables.node[own] == 1, -np.inf, before + np.log(-np.expm1(np.minimum(steps, -1e-16))))
         self.found.append((edges, nodes)), self.starts.append(start)
-        self.totals.append(log + float(self.tables.log[edges[since:]].sum()))
+        self.totals.append(total)
         self.logs.append(np.concatenate([logs, before]))
         self.regions.append(np.concatenate([np.full(since, -np.inf), _largest(rest, value, self._draw(near))]))
 
@@ -269,10 +303,11 @@ _worker: dict[bytes, Lattices] = {}
 def sample_texts(lattices: Lattices, texts: list[str | None], keys: np.ndarray, k: int) -> Iterator[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``k`` segmentations: piece ids, log-probability, and log of the chance to be included."""
     if len(lattices) > CACHED_CHUNKS:
-        lattices.reset()
+        lattices.forget(CACHED_CHUNKS // 2)
     chunks = [CHUNK.findall(lattices.processor.normalize(t)) if t else [] for t in texts]
     at = np.concatenate([[0], np.cumsum([len(c) for c in chunks])]).astype(int)
     number = np.fromiter(map(lattices.__getitem__, chain.from_iterable(chunks)), np.int64, at[-1])
+    lattices.count(number)
     lattices.learn()
     tables = Tables(lattices)
     first, last = tables.ends[number], tables.ends[number + 1]

@@ -85,6 +85,29 @@ def test_segmentations_are_drawn_without_replacement():
         assert second[pieces] / n == pytest.approx(after, abs=0.02)
 
 
+def test_inclusion_scores_weigh_samples_back_to_the_whole():
+    lattices, n = segmentation.Lattices(jobs.piece_model()), 8000
+    keys = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(104729)
+    weight = Counter()
+    for found in segmentation.sample_texts(lattices, ["ings"] * n, keys, 3):
+        for pieces, log, included in found:
+            weight[tuple(pieces)] += math.exp(log - included) / n
+    assert sum(weight.values()) == pytest.approx(1, abs=0.03)
+    chance = {tuple(p): math.exp(log) for f in segmentation.sample_texts(lattices, ["ings"] * 500, keys[:500], 3) for p, log, _ in f}
+    assert all(weight[p] == pytest.approx(chance[p], abs=0.03) for p in chance)
+
+
+def test_samples_do_not_depend_on_what_the_cache_has_forgotten(monkeypatch, sf0001, spark):
+    texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").limit(60).collect()]
+    keys = np.arange(1, len(texts) + 1, dtype=np.uint64)
+    whole = list(segmentation.sample_texts(segmentation.Lattices(jobs.piece_model()), texts, keys, 2))
+    monkeypatch.setattr(segmentation, "CACHED_CHUNKS", 200)
+    small = segmentation.Lattices(jobs.piece_model())
+    for n, want in enumerate(whole):
+        got, = segmentation.sample_texts(small, texts[n:n + 1], keys[n:n + 1], 2)
+        assert [p.tolist() for p, _, _ in got] == [p.tolist() for p, _, _ in want]
+
+
 def mixing_docs(spark):
     rows = [(i, "w " * (i % 7 + 1) + "end", "large" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     return spark.createDataFrame([*rows, (9001, None, "large"), (9002, "", "empty")], "doc_id long, text string, source string")
