@@ -11,6 +11,7 @@ from changeflow.functions.images import USER_INFO_COLUMNS, string_schema
 from changeflow.functions.topics import topic_table
 from changeflow.operators import changes as ch
 from changeflow.operators.ordered import latest_as_of
+from changeflow.operators.overlap import most_alike
 from changeflow.plans.applog import applog_values, parsed_logs, utc_date
 from changeflow.plans.cdc_feed import current_favourites, current_orders
 from changeflow.plans.upsert_topic import decode_upserts, live_rows, merge_upserts
@@ -95,6 +96,13 @@ def product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.join(liked, day, "full").na.fill(0, ["displays", "devices", "favours", "users"])
 
 
+def products_also_favoured(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others whose fans overlap most with its own, from the current favourites."""
+    liked = current_favourites(ch.with_images(read_binlog(spark, data_dir)))
+    alike = most_alike(liked.select(F.col("user_id").alias("follower"), F.col("sku_id").alias("item")), k)
+    return alike.select(F.col("item").alias("sku_id"), "rank", F.col("other").alias("other_sku_id"), F.col("shared").alias("shared_users"), "score")
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current user with the number, worth and latest time of their orders, their favourite products, and the
     days, devices and latest time of their use of the app.
