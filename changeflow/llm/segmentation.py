@@ -30,7 +30,7 @@ from changeflow.llm.text import mix, slices, utf8
 SPACE = "▁"
 #: No piece holds a space after another character, or a line end beside others, so a text's chunks are cut apart.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\\n]+|{SPACE}+|\\n+")
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 160_000
 FAR = 60.0
 SLICE = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
