@@ -22,7 +22,7 @@ def split_by(spark, source, target, column, parts):
 @pytest.mark.parametrize("parts", [1, 5])
 def test_changes_leave_in_commit_order(spark, sf0001, tmp_path, parts):
     split_by(spark, f"{sf0001}/binlog_events.parquet", str(tmp_path / "binlog_events.parquet"), "arrived_at", parts)
-    got = {r.seq: (r.id, r.op, r.late, r.prev_seq) for r in ordered_changes.changes_in_order(spark, str(tmp_path)).collect()}
+    got = {r.seq: (r.id, r.op, r.late, r.prev_seq) for r in ordered_changes.changes_in_order(spark, str(tmp_path), max_files=1).collect()}
     first = {}
     for r in spark.read.parquet(f"{sf0001}/binlog_events.parquet").select("*", F.unix_micros("arrived_at").alias("at")).collect():
         image = r.before if r.op == "d" else r.after
@@ -42,7 +42,7 @@ def test_changes_leave_in_commit_order(spark, sf0001, tmp_path, parts):
 def test_closed_days_hold_every_line_in_time(spark, sf0001, tmp_path, parts):
     split_by(spark, f"{sf0001}/log_requests.parquet", str(tmp_path / "log_requests.parquet"), "received_at", parts)
     work = str(tmp_path / "work")
-    rows = log_days.close_days(spark, str(tmp_path), work_dir=work).collect()
+    rows = log_days.close_days(spark, str(tmp_path), work_dir=work, max_files=1).collect()
     want = [(r.received_at, r.param, r.client_ts) for r in applog.parsed_logs(spark, sf0001).collect()]
     assert sorted((r.received_at, r.line) for r in rows) == sorted(w[:2] for w in want)
     day = {(at, line): (client or at).date() for at, line, client in want}

@@ -31,19 +31,19 @@ def split_dir(spark, sf0001):
 
 
 def test_stream_state_equals_batch(spark, split_dir):
-    streamed = user_info_state.stream_state(spark, split_dir)
+    streamed = user_info_state.stream_state(spark, split_dir, max_files=1)
     assert rows_of(streamed) == rows_of(user_info.current_state(spark, split_dir))
 
 
 def test_stream_state_restart_is_idempotent(spark, split_dir):
     work = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    first = rows_of(user_info_state.stream_state(spark, split_dir, work_dir=work))
-    again = rows_of(user_info_state.stream_state(spark, split_dir, work_dir=work))
+    first = rows_of(user_info_state.stream_state(spark, split_dir, work_dir=work, max_files=1))
+    again = rows_of(user_info_state.stream_state(spark, split_dir, work_dir=work, max_files=1))
     assert first == again
 
 
 def test_stream_changelog_applies_to_warehouse_state(spark, split_dir):
-    log = upsert_changelog.changelog_stream(spark, split_dir)
+    log = upsert_changelog.changelog_stream(spark, split_dir, max_files=1)
     last = log.groupBy("key").agg(F.max_by("after", "offset").alias("after")).where(F.col("after").isNotNull())
     wh = upsert_topic.warehouse_apply(spark, split_dir)
     assert sorted(r.key for r in last.collect()) == sorted(r.id for r in wh.collect())
@@ -51,9 +51,9 @@ def test_stream_changelog_applies_to_warehouse_state(spark, split_dir):
 
 def test_landing_exactly_once(spark, split_dir):
     work = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    once = landing.land_initial_load(spark, split_dir, work_dir=work)
+    once = landing.land_initial_load(spark, split_dir, work_dir=work, max_files=1)
     n = once.count()
-    again = landing.land_initial_load(spark, split_dir, work_dir=work)
+    again = landing.land_initial_load(spark, split_dir, work_dir=work, max_files=1)
     assert again.count() == n
     expected = user_info.load_changes(spark, split_dir).count()
     assert n == expected
@@ -61,7 +61,7 @@ def test_landing_exactly_once(spark, split_dir):
 
 
 def test_progress_counts_every_row(spark, split_dir):
-    r = landing.republish_with_progress(spark, split_dir).collect()[0]
+    r = landing.republish_with_progress(spark, split_dir, max_files=1).collect()[0]
     src = spark.read.parquet(f"{split_dir}/keyed_messages.parquet")
     assert r.sent == src.count()
     assert r.distinct_sent == src.select("partition", "offset").distinct().count()
