@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from changeflow.sinks.levels import merge_level, read_levels
 from changeflow.streaming import landing
 
 
@@ -26,3 +28,17 @@ def test_landing_takes_small_files_together(spark, in_files, tmp_path):
     assert batches(f"{tmp_path}/work") == 1
     assert "RocksDB" in open(f"{tmp_path}/work/checkpoint/offsets/0").read()
     assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
+
+
+def test_merges_leave_older_levels_alone(spark, tmp_path):
+    path, read = f"{tmp_path}/table", []
+
+    def newest(rows):
+        read.append(rows.count())
+        return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+    for number in (1, 2, 3, 4, 5, 6, 6, 7):  # the sixth is repeated, as after a failure
+        merge_level(spark, path, number, spark.createDataFrame([(f"k{number}", number), ("all", number)], "key string, n int"), newest)
+    assert read == [2, 4, 2, 7, 2, 4, 4, 2]
+    levels = [{r.key: r.n for r in level.collect()} for level in read_levels(spark, path)]
+    assert levels == [{"k7": 7, "all": 7}, {"k5": 5, "k6": 6, "all": 6}, {"k1": 1, "k2": 2, "k3": 3, "k4": 4, "all": 4}]
