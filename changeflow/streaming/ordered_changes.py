@@ -34,7 +34,7 @@ def user_events(binlog: DataFrame) -> DataFrame:
     return ch.with_images(users).select("seq", "arrived_at", "ts_ms", event_key().alias("id"), "op")
 
 
-def changes_in_order(spark: SparkSession, data_dir: str, wait_s: float = 7200, work_dir: str | None = None, max_files: int = 1) -> DataFrame:
+def changes_in_order(spark: SparkSession, data_dir: str, wait_s: float = 7200, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Follow the change feed, which comes in order of arrival, to its present end.
 
     Returns every event once, with ``prev_seq``, the change of the same id passed on before it. Those still waiting are

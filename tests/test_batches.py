@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.sinks.levels import merge_level, read_levels
-from changeflow.streaming import landing
+from changeflow.streaming import landing, ordered_changes
 
 
 @pytest.fixture
@@ -42,3 +42,14 @@ def test_merges_leave_older_levels_alone(spark, tmp_path):
     assert read == [2, 4, 2, 7, 2, 4, 4, 2]
     levels = [{r.key: r.n for r in level.collect()} for level in read_levels(spark, path)]
     assert levels == [{"k7": 7, "all": 7}, {"k5": 5, "k6": 6, "all": 6}, {"k1": 1, "k2": 2, "k3": 3, "k4": 4, "all": 4}]
+
+
+JOBS = [
+    (ordered_changes.changes_in_order, "binlog_events"),
+]
+
+
+@pytest.mark.parametrize("job, table", JOBS)
+def test_small_files_share_a_batch(spark, in_files, tmp_path, job, table):
+    job(spark, in_files(table), work_dir=f"{tmp_path}/work")
+    assert batches(f"{tmp_path}/work") == 1
