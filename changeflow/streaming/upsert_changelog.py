@@ -8,6 +8,7 @@ offset are ignored, so duplicates and replays emit nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from changeflow.functions.images import image_struct, is_json_object, row_json
 from changeflow.session import run_folder
 from changeflow.sources.tables import table_path
-from changeflow.streaming.common import file_stream, run_to_end
+from changeflow.streaming.common import file_stream, run_to_end, state_on_disk
 
 OUTPUT_SCHEMA = "key string, offset long, op string, before string, after string"
 STATE_SCHEMA = "offset long, row string"
@@ -25,9 +26,9 @@ STATE_SCHEMA = "offset long, row string"
 
 def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     stored_offset, stored_row = (state.get if state.exists else (None, None))
-    rows = pd.concat(list(batches)).sort_values("offset", kind="stable")
+    rows = [row for part in batches for row in zip(part["offset"], part["deleted"], part["row"])]
     out = []
-    for offset, deleted, row in zip(rows["offset"], rows["deleted"], rows["row"]):
+    for offset, deleted, row in sorted(rows, key=itemgetter(0)):
         if stored_offset is not None and offset <= stored_offset:
             continue
         if deleted:
@@ -42,11 +43,12 @@ def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
             stored_row = row
         stored_offset = offset
     state.update((int(stored_offset), stored_row))
-    yield pd.DataFrame(out, columns=["key", "offset", "op", "before", "after"])
+    if out:
+        yield pd.DataFrame(out, columns=["key", "offset", "op", "before", "after"])
 
 
 def changelog_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                     max_files: int = 1) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Run the stream over all available messages; return the collected change log."""
     base = work_dir or run_folder(spark, "upsert_changelog_stream")
     msgs = file_stream(spark, table_path(data_dir, "ods_user_info"), max_files)
@@ -59,9 +61,11 @@ def changelog_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
         _apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def start():
-        return (out.writeStream.format("parquet").option("path", f"{base}/out")
+        query = (out.writeStream.format("parquet").option("path", f"{base}/out")
                 .option("checkpointLocation", f"{base}/checkpoint").outputMode("append")
-                .trigger(availableNow=True).start())
+                .trigger(availableNow=True))
+        with state_on_disk(spark):
+            return query.start()
 
     run_to_end(start)
     return spark.read.parquet(f"{base}/out")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.sinks.levels import merge_level, read_levels
-from changeflow.streaming import daily_revenue, landing, ordered_changes
+from changeflow.streaming import daily_revenue, landing, ordered_changes, upsert_changelog
 
 
 @pytest.fixture
@@ -47,6 +47,7 @@ def test_merges_leave_older_levels_alone(spark, tmp_path):
 JOBS = [
     (ordered_changes.changes_in_order, "binlog_events"),
     (daily_revenue.daily_revenue, "binlog_events"),
+    (upsert_changelog.changelog_stream, "ods_user_info"),
 ]
 
 
