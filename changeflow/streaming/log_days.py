@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.plans.applog import parse_lines, param_lines, request_parts, utc_date
 from changeflow.session import run_folder
-from changeflow.sinks.files import write_table
+from changeflow.sinks.files import write_and_read, write_table
 from changeflow.sources.tables import table_path
 from changeflow.streaming.common import consume_batches, file_stream
 
@@ -23,13 +23,18 @@ def closes_at(dt: Column, delay_s: float) -> Column:
     return (F.unix_date(dt).cast("long") + 1) * DAY_S * 1_000_000 + int(delay_s * 1_000_000)
 
 
+def last_arrivals(lines: DataFrame) -> DataFrame:
+    """The last arrival of each day, which is all that closing days needs to know of earlier batches."""
+    return lines.groupBy("dt").agg(F.max("received_at").alias("received_at"))
+
+
 def closed_days(lines: DataFrame, delay_s: float) -> DataFrame:
     """``dt`` of the days that have closed by the last arrival in ``lines``."""
     reached = lines.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
     return lines.select("dt").distinct().where(closes_at(F.col("dt"), delay_s) <= F.lit(reached))
 
 
-def close_days(spark: SparkSession, data_dir: str, delay_s: float = 6 * 3600, work_dir: str | None = None, max_files: int = 1) -> DataFrame:
+def close_days(spark: SparkSession, data_dir: str, delay_s: float = 6 * 3600, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Follow the collected requests, which come in order of arrival, to their present end; returns all lines.
 
     Lines belong to the day of their client's clock, or of their arrival if they don't tell. After every batch the days
@@ -42,8 +47,11 @@ def close_days(spark: SparkSession, data_dir: str, delay_s: float = 6 * 3600, wo
     lines = lines.withColumn("late", F.unix_micros("received_at") >= closes_at(F.col("dt"), delay_s))
 
     def close(batch: DataFrame, number: int) -> None:
-        so_far = batch.sparkSession.read.schema("received_at timestamp, line string, batch int, dt date").parquet(f"{base}/rows").where(F.col("batch") <= number)
-        write_table(closed_days(so_far, delay_s), f"{base}/closed")
+        session, days = batch.sparkSession, batch.select("dt", "received_at")
+        if number:
+            days = days.unionByName(session.read.parquet(f"{base}/days/version-{number}"))
+        days = write_and_read(session, last_arrivals(days), f"{base}/days/version-{number + 1}")
+        write_table(closed_days(days, delay_s), f"{base}/closed")
 
     found = consume_batches(lines, base, close, ("dt", "late"))
     return found.select(F.col("dt").cast("date").alias("dt"), F.col("late").cast("boolean").alias("late"), "received_at", "line")

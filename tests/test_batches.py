@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.sinks.levels import merge_level, read_levels
-from changeflow.streaming import daily_revenue, landing, ordered_changes, upsert_changelog
+from changeflow.streaming import daily_revenue, landing, log_days, ordered_changes, upsert_changelog
 
 
 @pytest.fixture
@@ -48,6 +48,7 @@ JOBS = [
     (ordered_changes.changes_in_order, "binlog_events"),
     (daily_revenue.daily_revenue, "binlog_events"),
     (upsert_changelog.changelog_stream, "ods_user_info"),
+    (log_days.close_days, "log_requests"),
 ]
 
 
@@ -55,3 +56,9 @@ JOBS = [
 def test_small_files_share_a_batch(spark, in_files, tmp_path, job, table):
     job(spark, in_files(table), work_dir=f"{tmp_path}/work")
     assert batches(f"{tmp_path}/work") == 1
+
+
+def test_closing_days_remembers_one_row_a_day(spark, in_files, tmp_path):
+    lines = log_days.close_days(spark, in_files("log_requests"), work_dir=f"{tmp_path}/work", max_files=1)
+    days = [r.dt for r in spark.read.parquet(f"{tmp_path}/work/days/version-3").collect()]
+    assert sorted(days) == sorted(r.dt for r in lines.select("dt").distinct().collect())
