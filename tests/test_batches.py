@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.plans import records
 from changeflow.sinks.levels import merge_level, read_levels
 from changeflow.streaming import daily_revenue, landing, log_days, ordered_changes, upsert_changelog
 
@@ -49,6 +50,7 @@ JOBS = [
     (daily_revenue.daily_revenue, "binlog_events"),
     (upsert_changelog.changelog_stream, "ods_user_info"),
     (log_days.close_days, "log_requests"),
+    (records.record_read, "typed_records"),
 ]
 
 
