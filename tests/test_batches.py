@@ -51,6 +51,7 @@ JOBS = [
     (upsert_changelog.changelog_stream, "ods_user_info"),
     (log_days.close_days, "log_requests"),
     (records.record_read, "typed_records"),
+    (records.products_consume, "kv_payloads"),
 ]
 
 
