@@ -84,6 +84,13 @@ def test_one_row_of_each_group_stays(spark):
         (1, long), (2, "quite another text of some words"), (None, long), (None, long), (3, None), (4, "")]))
 
 
+def test_texts_are_not_hashed_again_if_no_id_repeats(spark):
+    texts = spark.createDataFrame([(1, "one text of five words"), (2, "one text of five words"), (3, "another")], "doc_id long, text string")
+    kept = jaccard_join.keep_one_of_each_group(spark, texts)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert "EvalPython" not in kept._jdf.queryExecution().toString()
+
+
 def test_no_rows_give_no_groups(spark):
     assert jaccard_join.similar_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_dedup.near_duplicates(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
