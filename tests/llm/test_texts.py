@@ -47,6 +47,20 @@ def test_a_cascade_has_no_errors_on_known_keys(spark):
     assert (url_rules.in_cascade(filters, rows["one"].to_numpy(), rows["two"].to_numpy()) == (rows["id"] % 9 == 0)).all()
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    scorer(spark, None)
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("id", "repeat('word ', IF(id = 50, 2000000, 40000)) AS text")
+    got = {r.id: r.held for r in texts.select("id", batch_bytes("text").alias("held")).collect()}
+    assert len(got) == 100 and max(got[0], got[99]) < 6e6 and got[50] >= 1e7  # a text is never cut
+    held = texts.where("id <> 50").select("text").mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert sum(r.n for r in held) > 19e6 and max(r.n for r in held) < 6e6
+
+
 def test_token_counts_equal_the_tokenizer(spark, sf0001):
     from tokenizers import Tokenizer
 
