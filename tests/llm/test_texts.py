@@ -1,5 +1,6 @@
 """Urls, tokens, segmentations, mixing and learned labels."""
 
+import gc
 import math
 import os
 import zlib
@@ -61,6 +62,19 @@ def test_long_texts_reach_python_a_few_at_a_time(spark):
     assert sum(r.n for r in held) > 19e6 and max(r.n for r in held) < 6e6
 
 
+def test_a_worker_keeps_one_model_at_a_time(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(0, 64, 1, 16).selectExpr("id AS doc_id", "concat('some words ', id) AS text")
+
+    def held(batches):
+        known = [o for o in gc.get_objects() if type(o).__name__ in ("PieceLengths", "Lattices")]
+        yield pa.record_batch({"n": [len(known)]})
+
+    token_counts.token_counts(spark, docs, path).agg(F.sum("n_tokens")).collect()
+    assert segmentation.sample_segmentations(spark, docs, jobs.piece_model()).where("restored").count() == 128
+    assert max(r.n for r in docs.mapInArrow(held, "n long").collect()) == 1
+
+
 def test_token_counts_equal_the_tokenizer(spark, sf0001):
     from tokenizers import Tokenizer
 
