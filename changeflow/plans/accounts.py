erase_deleted_users: find erased ids in a small table and look each change up once

Symptom: The change history was scanned five times to clean it, and whole images were shuffled just to follow users from one id to the next.
Evidence: Over 451,503 changes, 2,734,427 rows were read and 56 MB shuffled, at 1126 CPU seconds per GB.
Fix: One scan writes the ids that changes name, and erased ids are found there. Changes of users then need one scan and one join by both of their ids, instead of separate passes for moved and other users. Rows of other tables still skip the join.
Effect: at 1 GB of input CPU 768 -> 658 s, shuffle 0.59 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.25 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 210 -> 103 MB; at 6 GB of input CPU 3482 -> 2126 s, shuffle 3.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 13.65 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 419 -> 369 MB; with hot keys, at 1 GB of input CPU 1049 -> 606 s, shuffle 0.59 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.25 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 210 -> 103 MB.

@@ -64,35 +64,42 @@ def erased_ids(spark: SparkSession, changes: DataFrame) -> DataFrame:
     return deleted.unionByName(former.join(last.where("end = 'moved'").select("id"), "id"))
 
 
+def look_ups(named: DataFrame, gone: DataFrame) -> DataFrame:
+    """Which side of a change is erased, by the ids ``from_id`` and ``to_id`` that it names; they differ only for moved users."""
+    def side(name: str) -> DataFrame:
+        return gone.select(F.col("id").alias(f"{name}_id"), F.lit(True).alias(f"{name}_gone"))
+
+    moves = named.where("moves").select(image_id("before").alias("from_id"), image_id("after").alias("to_id")).distinct()
+    moved = moves.join(side("from"), "from_id", "left").join(side("to"), "to_id", "left").where("from_gone or to_gone")
+    return side("from").withColumns({"to_id": F.col("from_id"), "to_gone": F.col("from_gone")}).unionByName(moved)
+
+
 def erase_deleted_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The change history with the images of deleted users cut down to their id, written as a table; no row is lost.
 
-    Most changes name one id and are looked up once. Only those that move a user to another id are looked up twice, and
-    rows of other tables not at all. Cleaning the result again changes nothing.
+    Erased ids are found in a small table of the ids that changes name, so whole images are read only to clean them. Each
+    change of a user is looked up once, and rows of other tables not at all. Cleaning the result again changes nothing.
     """
     take_repeated_fields(spark)
     binlog = read_binlog(spark, data_dir)
     columns = ["seq", "topic", "op", "ts_ms", "before", "after", "arrived_at"]
     ours = F.coalesce((topic_database("topic") == "shopdb") & (topic_table("topic") == "user_info"), F.lit(False))
     folder = run_folder(spark, "history")
-    gone = write_and_read(spark, erased_ids(spark, ch.with_images(binlog.where(ours))), f"{folder}/erased")
-
-    rows = binlog.select(*columns, F.when(ours, image_id("before")).alias("old"), F.when(ours, image_id("after")).alias("new"))
-    rows = rows.withColumn("id", F.coalesce("new", "old"))
-    two = F.coalesce(F.col("old") != F.col("new"), F.lit(False))
-
-    def look_up(found: DataFrame, by: str, out: str) -> DataFrame:
-        return found.join(gone.select(F.col("id").alias(by), F.lit(True).alias(out)), by, "left")
+    users = binlog.where(ours).select(*columns)
+    ids = users.withColumns({image: image_struct(image, ("id",)) for image in ("before", "after")})
+    ids = ids.withColumns({"before": F.to_json("before"), "after": F.to_json("after"),
+                           "moves": F.coalesce(F.col("before.id") != F.col("after.id"), F.lit(False))})
+    named = ch.with_images(write_and_read(spark, ids, f"{folder}/named", ["moves"]))
+    gone = write_and_read(spark, erased_ids(spark, named), f"{folder}/erased")
+    found = write_and_read(spark, look_ups(named, gone), f"{folder}/look-ups")
 
     def bare(image: str, erased: Column) -> Column:
         only_id = F.to_json(F.struct(F.try_variant_get(F.try_parse_json(image), "$.id", "variant").alias("id")))
         return F.when(erased, only_id).otherwise(F.col(image)).alias(image)
 
-    def clean(found: DataFrame, old_gone: str, new_gone: str) -> DataFrame:
-        return found.withColumns({"before": bare("before", F.col(old_gone) & F.col("old").isNotNull()),
-                                  "after": bare("after", F.col(new_gone) & F.col("new").isNotNull())}).select(*columns)
-
-    single = clean(look_up(rows.where(F.col("id").isNotNull() & ~two), "id", "gone"), "gone", "gone")
-    double = clean(look_up(look_up(rows.where(two), "old", "old_gone"), "new", "new_gone"), "old_gone", "new_gone")
-    others = rows.where("id is null").select(*columns)
-    return write_and_read(spark, single.unionByName(double).unionByName(others), out_dir or f"{folder}/cleaned")
+    rows = users.withColumns({"old": image_id("before"), "new": image_id("after")})
+    rows = rows.withColumns({"from_id": F.coalesce("old", "new"), "to_id": F.coalesce("new", "old")})
+    cleaned = rows.join(found, ["from_id", "to_id"], "left").withColumns({
+        "before": bare("before", F.col("from_gone") & F.col("old").isNotNull()),
+        "after": bare("after", F.col("to_gone") & F.col("new").isNotNull())}).select(*columns)
+    return write_and_read(spark, cleaned.unionByName(binlog.where(~ours).select(*columns)), out_dir or f"{folder}/cleaned")

@@ -9,6 +9,7 @@ import pytest
 
 from changeflow.functions.images import USER_INFO_COLUMNS
 from changeflow.plans import accounts, applog, mirror, warehouse
+from changeflow.sinks import files
 from tests.test_warehouse import BINLOG, at, event, ms, order
 
 
@@ -40,6 +41,13 @@ LINES = [
 ]
 
 
+def scanned(df):
+    """Paths of the tables that the plan of ``df`` scans, each as often as it is scanned."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    relations = [leaves.apply(n) for n in range(leaves.size())]
+    return [r.relation().location().rootPaths().head().toUri().getPath() for r in relations if r.nodeName() == "LogicalRelation"]
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("accounts"))
@@ -68,6 +76,31 @@ def test_deleted_users_leave_only_their_ids(spark, folder, tmp_path):
     assert sorted(map(str, map(tuple, again.collect()))) == sorted(map(str, rows))
 
 
+def test_each_side_of_a_move_is_erased_by_its_own_id(spark, tmp_path):
+    events = [
+        user(1, "c", 1, name="N"), user(2, "u", 2, before=1, name="N"), user(3, "c", 1, name="N"), user(4, "d", 1),  # 2 lives on
+        user(5, "c", 3, name="N"), user(6, "u", 4, before=3, name="N"), user(7, "c", 3, name="N"), user(8, "d", 4),  # 3 lives on
+        *[(n, "s.shopdb.user_info", "u", ms(1), before, after, at(1)) for n, before, after in (
+            (9, None, None), (10, "{", "[1]"), (11, None, '{"name": "N"}'), (12, "broken", '{"id": 1, "name": "N"}'))],  # broken on purpose
+        user(13, "d", 1), (14, "s.shopdb", "c", ms(1), None, '{"id": 1, "name": "N"}', at(1)),
+    ]
+    spark.createDataFrame(events * 2, BINLOG).write.parquet(f"{tmp_path}/binlog_events.parquet")
+    rows = [tuple(r) for r in accounts.erase_deleted_users(spark, str(tmp_path)).collect()]
+    raw = {r["seq"]: tuple(r) for r in spark.read.parquet(f"{tmp_path}/binlog_events.parquet").collect()}
+    assert len(rows) == 2 * len(events)
+    one, four = '{"id":1}', '{"id":4}'
+    assert {r[0]: (r[4], r[5]) for r in rows if r != raw[r[0]]} == {
+        1: (None, one), 2: (one, raw[2][5]), 3: (None, one), 4: (one, None), 6: (raw[6][4], four), 8: (four, None),
+        12: ("broken", one), 13: (one, None)}
+
+
+def test_history_is_read_once_for_ids_and_once_for_each_kind_of_row(spark, folder, monkeypatch):
+    written, write = [], files.write_table
+    monkeypatch.setattr(files, "write_table", lambda df, *to: (written.append(df), write(df, *to)))
+    accounts.erase_deleted_users(spark, folder)
+    assert sum(scanned(df).count(f"{folder}/binlog_events.parquet") for df in written) == 3
+
+
 def test_profiles_of_users(spark, folder):
     got = {r.id: tuple(r)[1:] for r in warehouse.user_profiles(spark, folder).collect()}
     assert set(got) == {"1", "2", "4", "5", "11"}
