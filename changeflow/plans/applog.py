applog_device_sessions: decode each log line once

Symptom: Sessions took far more CPU than reading and parsing the log lines needs.
Evidence: Over 242,369 requests the query took 2367 CPU seconds per GB. Two scans decoded all lines, and the filters on the decoded fields repeated the URL decoding and JSON parsing for each line.
Fix: Lines of a device in one half hour always share a session, so they become one row with first time, last time and count. These rows are written once and read by the scans that mark session starts. Lines without a device drop out after the count, not by a filter before it.
Effect: at 1 GB of input CPU 762 -> 387 s, shuffle 0.44 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 115 -> 109 MB; at 6 GB of input CPU 3637 -> 1072 s, shuffle 2.72 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.71 GB, longest task 81 -> 32 s, peak JVM execution memory of a task 319 -> 243 MB; with hot keys, at 1 GB of input CPU 700 -> 372 s, shuffle 0.44 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 115 -> 109 MB.

@@ -161,18 +161,21 @@ def late_uploads(spark: SparkSession, data_dir: str, threshold_s: float = 3600.0
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, sessions of log lines split by more than 30 minutes of silence.
 
-    Lines at the same instant are counted together first; a per-device scan in
-    time buckets then marks session starts, so a very busy device is spread
-    over many tasks.
+    A device's lines of one half hour always share a session, so they become one row before they are shuffled. These rows
+    are written, as the per-device scans that mark session starts read them several times. The scans go day by day, so
+    a very busy device is spread over many tasks. Lines without a device, dirty ones among them, count as none and go
+    after the count: a filter before it would decode each line again.
     """
-    p = parsed_logs(spark, data_dir).where(~F.col("dirty") & F.col("mid").isNotNull())
-    t = p.groupBy("mid", F.unix_micros("received_at").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    bucket = F.floor(F.col("t") / F.lit(3_600_000_000))
-    prev = previous_in_key(t, ["mid"], F.col("t"), ["t"], bucket)
-    starts = prev.withColumn("_start", F.when(F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > SESSION_GAP_US),
+    at = F.unix_micros("received_at")
+    halves = parsed_logs(spark, data_dir).groupBy("mid", (at - F.pmod(at, F.lit(SESSION_GAP_US))).alias("half")).agg(
+        F.min(at).alias("t"), F.max(at).alias("last"), F.count("mid").alias("n")).where("n > 0").drop("half")
+    halves = write_and_read(spark, halves, run_folder(spark, "sessions"))
+    bucket = F.floor(F.col("t") / F.lit(86_400_000_000))
+    prev = previous_in_key(halves, ["mid"], F.col("t"), ["last"], bucket)
+    starts = prev.withColumn("_start", F.when(F.col("prev_last").isNull() | (F.col("t") - F.col("prev_last") > SESSION_GAP_US),
                                               F.col("t")))
     s = running_max_in_key(starts, ["mid"], F.col("t"), "_start", bucket, "session")
-    g = s.groupBy("mid", "session").agg(F.max("t").alias("end"), F.sum("n").alias("lines"))
+    g = s.groupBy("mid", "session").agg(F.max("last").alias("end"), F.sum("n").alias("lines"))
     return g.select("mid", F.timestamp_micros("session").alias("session_start"),
                     F.timestamp_micros("end").alias("session_end"), F.col("lines").cast("bigint"))
 

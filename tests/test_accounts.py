@@ -10,6 +10,7 @@ import pytest
 from changeflow.functions.images import USER_INFO_COLUMNS
 from changeflow.plans import accounts, applog, mirror, warehouse
 from changeflow.sinks import files
+from tests.helpers import scanned
 from tests.test_warehouse import BINLOG, at, event, ms, order
 
 
@@ -41,13 +42,6 @@ LINES = [
 ]
 
 
-def scanned(df):
-    """Paths of the tables that the plan of ``df`` scans, each as often as it is scanned."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    relations = [leaves.apply(n) for n in range(leaves.size())]
-    return [r.relation().location().rootPaths().head().toUri().getPath() for r in relations if r.nodeName() == "LogicalRelation"]
-
-
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("accounts"))

@@ -6,9 +6,12 @@ from decimal import Decimal
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.functions.images import USER_INFO_COLUMNS
 from changeflow.plans import applog, cdc_feed, records, topics, user_info
+from changeflow.sinks import files
+from tests.helpers import scanned
 
 DAY = datetime(2026, 3, 2, tzinfo=timezone.utc)
 BINLOG = "seq bigint, topic string, op string, ts_ms bigint, before string, after string, arrived_at timestamp"
@@ -154,3 +157,24 @@ def test_log_reports(spark, folder):
     day = date(2026, 3, 2)
     assert {tuple(r) for r in applog.daily_counts(spark, folder).collect()} == {(day, "home", 3, 2), (day, "cart", 1, 1), (day, "not_json", 1, 0)}
     assert [(r.mid, r.delay_s) for r in applog.late_uploads(spark, folder).collect()] == [("m", 10800.0)]
+
+
+def test_sessions_end_after_more_than_half_an_hour_of_silence(spark, tmp_path, monkeypatch):
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
+    moments = [start - 2 * gap - tick, start - gap, start, start, start + tick, start + gap + tick, start + 2 * gap + 2 * tick]
+    url = lambda text: "/applog?param=" + quote(text)
+    lines = [(t, url('{"common": {"mid": "m"}}')) for t in moments]
+    # Made-up lines without a device; the second is cut off on purpose.
+    lines += [(start - 2 * gap, url(text)) for text in ('{"common": {"mid": null}}', '{"common": {"mid": "m"}', "null", "")]
+    lines += [(datetime(1969, 12, 31, 23, m, tzinfo=timezone.utc), url('{"common": {"mid": ""}}')) for m in (15, 45, 59)]
+    spark.createDataFrame([*lines, (start, "/applog"), (start, "/other")], "received_at timestamp, url string").write.parquet(f"{tmp_path}/log_requests.parquet")
+    written, write = [], files.write_table
+    monkeypatch.setattr(files, "write_table", lambda df, *to: (written.append(df), write(df, *to)))
+    found = applog.device_sessions(spark, str(tmp_path))
+    micros = found.select("mid", F.unix_micros("session_start"), F.unix_micros("session_end"), "lines")
+    micro = [(t - datetime(1970, 1, 1, tzinfo=timezone.utc)) // tick for t in moments]
+    assert sorted(map(tuple, micros.collect())) == [
+        ("", -45 * 60_000_000, -60_000_000, 3), ("m", micro[0], micro[0], 1), ("m", micro[1], micro[5], 5),
+        ("m", micro[6], micro[6], 1)]
+    assert sum(scanned(df).count(f"{tmp_path}/log_requests.parquet") for df in [*written, found]) == 1
