@@ -25,13 +25,18 @@ STATE_SCHEMA = "offset long, row string"
 
 
 def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of one key. A message without a row deletes it.
+
+    Keys are many and have few messages each, so what a call costs counts: only needed columns come in, and the frame that
+    goes out takes values as they are instead of finding a type for each column.
+    """
     stored_offset, stored_row = (state.get if state.exists else (None, None))
-    rows = [row for part in batches for row in zip(part["offset"], part["deleted"], part["row"])]
+    rows = [row for part in batches for row in zip(part["offset"], part["row"])]
     out = []
-    for offset, deleted, row in sorted(rows, key=itemgetter(0)):
+    for offset, row in sorted(rows, key=itemgetter(0)):
         if stored_offset is not None and offset <= stored_offset:
             continue
-        if deleted:
+        if row is None:
             if stored_row is not None:
                 out.append((key[0], offset, "d", stored_row, None))
             stored_row = None
@@ -44,7 +49,7 @@ def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
         stored_offset = offset
     state.update((int(stored_offset), stored_row))
     if out:
-        yield pd.DataFrame(out, columns=["key", "offset", "op", "before", "after"])
+        yield pd.DataFrame(out, columns=["key", "offset", "op", "before", "after"], dtype=object)
 
 
 def changelog_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -54,7 +59,7 @@ def changelog_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     msgs = file_stream(spark, table_path(data_dir, "ods_user_info"), max_files)
     text = F.col("value").cast("string")
     deleted = F.col("value").isNull() | (F.octet_length("value") == 0)
-    decoded = msgs.select(F.col("key").cast("string").alias("key"), "offset", deleted.alias("deleted"),
+    decoded = msgs.select(F.col("key").cast("string").alias("key"), "offset",
                           F.when(~deleted, row_json(image_struct(text))).alias("row"),
                           (deleted | is_json_object(text)).alias("good")).where("good").drop("good")
     out = decoded.groupBy("key").applyInPandasWithState(

@@ -1,10 +1,12 @@
 """Streaming jobs over several micro-batches give the batch answers."""
 
+import json
 import os
 import tempfile
 import time
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,32 @@ def test_stream_changelog_applies_to_warehouse_state(spark, split_dir):
     assert sorted(r.key for r in last.collect()) == sorted(r.id for r in wh.collect())
 
 
+class State:
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_changes_of_a_key_come_from_offsets_and_rows():
+    state = State()
+    frame = lambda *rows: iter([pd.DataFrame(rows, columns=["offset", "row"])])
+    changes = lambda *rows: [tuple(r) for out in upsert_changelog._apply(("k",), frame(*rows), state) for r in out.itertuples(index=False)]
+    assert changes((3, None), (1, "a"), (2, "b"), (2, "b")) == [("k", 1, "c", None, "a"), ("k", 2, "u", "a", "b"), ("k", 3, "d", "b", None)]
+    assert changes((2, "b"), (4, None)) == [] and state.get == (4, None)
+
+
+def test_changelog_of_odd_messages(spark, tmp_path):
+    texts = {1: '{"id": 1, "name": "a"}', 2: '{"id": 1, "name": "a", "more": 2}', 3: "[1]", 4: '{"id": 1', 5: None, 6: "", 7: "{}", 8: "{}"}  # made up, some broken
+    rows = [(b"1", None if t is None else bytearray(t.encode()), "ods_user_info", 0, o, datetime.fromtimestamp(o)) for o, t in texts.items()]
+    spark.createDataFrame(rows * 2, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp").write.parquet(
+        f"{tmp_path}/ods_user_info.parquet")
+    log = upsert_changelog.changelog_stream(spark, str(tmp_path)).orderBy("offset").collect()
+    names = [tuple(text and json.loads(text)["name"] for text in (r.before, r.after)) for r in log]
+    assert [(r.key, r.offset, r.op) for r in log] == [("1", 1, "c"), ("1", 5, "d"), ("1", 7, "c")]
+    assert names == [(None, "a"), ("a", None), (None, None)] and log[2].after is not None
+
+
 def test_landing_exactly_once(spark, split_dir):
     work = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     once = landing.land_initial_load(spark, split_dir, work_dir=work, max_files=1)
